@@ -20,3 +20,41 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
 def single_spine(spark, column) -> DataFrame:
     """One row per element of an array expression built from literals (a fixed calendar spine)."""
     return spark.range(1).select(F.explode(column).alias("value"))
+
+
+def with_positions(df: DataFrame, order: list, name: str = "position", dtype: str = "bigint") -> DataFrame:
+    """Number the rows of `df` 1, 2, ... in `order` without funnelling them through one task.
+
+    Rows are range-partitioned on the order and sorted within each partition, so partition
+    i holds a contiguous slice of the order. monotonically_increasing_id then carries the
+    partition index (upper bits) and the row's index inside its sorted partition (lower 33
+    bits). A per-partition count, whose size is the number of partitions and so is safe to
+    broadcast, gives each partition's starting offset. `order` must end in a unique key so
+    that the numbering is deterministic.
+    """
+    from pyspark.sql import Window
+
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    out = tagged.join(F.broadcast(offsets), "_part", "inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(dtype)).drop(
+        "_mid", "_part", "_local", "_offset"
+    )
+
+
+def first_k_positions(df: DataFrame, order: list, k: int, name: str = "position", dtype: str = "int") -> DataFrame:
+    """The first k rows of an order numbered 1..k; the ordered limit runs as a per-partition top-k."""
+    from pyspark.sql import Window
+
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
