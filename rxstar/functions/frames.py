@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def combine_single_rows(*frames: DataFrame) -> DataFrame:
-    """Put the columns of several one-row global aggregates side by side.
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row global aggregate (counts, maxima) to every row of `df`.
 
-    Every input must be a global aggregate (no grouping keys), which Spark guarantees to
-    return exactly one row, so the product is one row as well.
+    `one_row` must be a global aggregate (no grouping keys), which Spark guarantees to
+    return exactly one row; broadcasting it is therefore bounded, and every row of `df`
+    meets exactly one partner.
     """
-    return reduce(lambda left, right: left.crossJoin(right), frames)
+    return df.crossJoin(F.broadcast(one_row))
+
+
+def combine_single_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row global aggregates side by side, as one row."""
+    return reduce(with_scalars, frames)
 
 
 def single_spine(spark, column) -> DataFrame:

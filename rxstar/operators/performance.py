@@ -21,6 +21,7 @@ from rxstar.functions.columns import (
     ilike_pattern,
     zero_sum,
 )
+from rxstar.functions.frames import combine_single_rows
 from rxstar.functions.periods import bucket_start, performance_start
 
 
@@ -182,12 +183,11 @@ def sales_summary(
     )
     top_product = best_seller_by_name(sales, products, pharmacies, "product", viewer_id, viewer_role, start, end)
     top_pharmacy = best_seller_by_name(sales, products, pharmacies, "pharmacy", viewer_id, viewer_role, start, end)
-    # Each side is a single-row global aggregate, so these joins pair one row with one row.
     one_product = top_product.agg(F.first("name").alias("top_product"))
     one_pharmacy = top_pharmacy.agg(F.first("name").alias("top_pharmacy"))
     start_col = F.lit(start) if start is not None else F.coalesce(F.to_date("first_sale"), F.lit(as_of))
     end_col = F.lit(end) if end is not None else F.coalesce(F.to_date("last_sale"), F.lit(as_of))
-    return totals.crossJoin(one_product).crossJoin(one_pharmacy).select(
+    return combine_single_rows(totals, one_product, one_pharmacy).select(
         "total_sales",
         "total_revenue",
         "total_quantity",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxstar.functions.columns import MONEY_SUM, active_sales, date_range_condition
+from rxstar.functions.frames import with_scalars
 from rxstar.functions.periods import RESAMPLE_LOOKBACK_DAYS, bucket_start, spine
 
 METRICS = ("revenue", "orders", "customers")
@@ -218,7 +219,6 @@ def seasonal_index(sales: DataFrame, threshold: float = 0.2) -> DataFrame:
     overall = series.agg(F.avg("revenue").alias("overall_mean"))
     per_number = series.groupBy(F.month("month_start").alias("month")).agg(F.avg("revenue").alias("month_mean"))
     si = F.when(F.col("overall_mean") != 0, F.col("month_mean") / F.col("overall_mean"))
-    # `overall` is a one-row global aggregate; each of the (at most twelve) month rows gets it.
-    return per_number.crossJoin(overall).select(
+    return with_scalars(per_number, overall).select(
         F.col("month").cast("int"), si.alias("seasonal_index"), (F.abs(si - 1) > F.lit(threshold)).alias("flagged")
     )
