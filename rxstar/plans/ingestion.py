@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxstar.operators import ingest
 from rxstar.sources.storage import append_new
-from rxstar.sources.tables import Tables, output_path, write_table
+from rxstar.sources.tables import Tables, job_output_path, write_table
 
 
 def validate_sale_submissions(spark: SparkSession, location: str) -> DataFrame:
@@ -140,7 +140,7 @@ def ingest_sale_submissions(spark: SparkSession, location: str, output: str | No
     appended once per seq, and rejected submissions with reasons. A rerun appends nothing.
     """
     t = Tables(spark, location)
-    out = output or output_path(spark, "ingest_sale_submissions")
+    out = output or job_output_path(spark, "ingest_sale_submissions", location)
     numbered = ingest.ingest_batch(t.sale_submissions, t.products, t.pharmacies, t.sale_records)
     write_table(numbered, f"{out}/evaluated")
     evaluated = spark.read.parquet(f"{out}/evaluated")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxstar.operators import estimates, hierarchy, metrics
 from rxstar.plans.analytics import AS_OF
-from rxstar.sources.tables import Tables, output_path, write_table
+from rxstar.sources.tables import Tables, job_output_path, write_table
 
 
 def sales_metrics(spark: SparkSession, location: str, grain: str = "monthly", dimension: str = "product") -> DataFrame:
@@ -82,7 +82,7 @@ def pharmacy_performance(spark: SparkSession, location: str, output: str | None
     """
     t = Tables(spark, location)
     perf = metrics.pharmacy_performance(t.pharmacies, t.sale_records, AS_OF)
-    out = output or output_path(spark, "pharmacy_performance")
+    out = output or job_output_path(spark, "pharmacy_performance", location)
     write_table(perf, f"{out}/performance")
     written = spark.read.parquet(f"{out}/performance")
     write_table(metrics.refresh_pharmacies(t.pharmacies, written), f"{out}/pharmacies")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstar.operators import maintenance
-from rxstar.sources.tables import Tables, output_path, schema_of, write_table
+from rxstar.sources.tables import Tables, job_output_path, schema_of, write_table
 
 
 def compact_sale_records(spark: SparkSession, location: str, output: str | None = None, files_per_month: int = 4) -> DataFrame:
@@ -19,7 +19,7 @@ def compact_sale_records(spark: SparkSession, location: str, output: str | None
     The scan uses the declared schema, so a file whose column types differ fails the job.
     """
     t = Tables(spark, location)
-    out = output or output_path(spark, "compact_sale_records")
+    out = output or job_output_path(spark, "compact_sale_records", location)
     maintenance.write_compacted(maintenance.compact_sale_records(t.sale_records), out, files_per_month)
     return spark.read.parquet(out).select(*maintenance.COMPACT_COLUMNS)
 
@@ -39,7 +39,7 @@ def audit_sale_records(spark: SparkSession, location: str, output: str | None =
     """Flag stored sales with broken arithmetic, invalid values or dangling references; quarantine them."""
     t = Tables(spark, location)
     flagged = maintenance.audit_sale_records(t.sale_records, t.products, t.pharmacies, t.users)
-    out = output or output_path(spark, "audit_sale_records")
+    out = output or job_output_path(spark, "audit_sale_records", location)
     quarantined = t.sale_records.join(flagged, "id", "inner")
     write_table(quarantined, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select("id", "reasons")
@@ -72,7 +72,7 @@ SELECT id, reasons FROM r WHERE len(reasons) > 0
 def apply_sale_patches(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge partial sale updates in arrival order; write the new sales table and rejected patches."""
     t = Tables(spark, location)
-    out = output or output_path(spark, "apply_sale_patches")
+    out = output or job_output_path(spark, "apply_sale_patches", location)
     judged = maintenance.judge_patches(t.sale_records, t.sale_patches, t.users)
     write_table(judged.select(*schema_of("sale_patches").fieldNames(), "reason"), f"{out}/judged_patches")
     judged = spark.read.parquet(f"{out}/judged_patches")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxstar.operators import catalog, reports, sales_views
-from rxstar.sources.tables import Tables, output_path, write_table
+from rxstar.sources.tables import Tables, job_output_path, write_table
 
 
 def search_products(spark: SparkSession, location: str, search: str | None = None, category_id: int | None = None,
@@ -275,7 +275,7 @@ def purge_reports(spark: SparkSession, location: str, ids: tuple[int, ...] = (1,
     """
     t = Tables(spark, location)
     remaining, refused = reports.purge_reports(t.report_generations, list(ids), viewer_id, viewer_role)
-    out = output or output_path(spark, "purge_reports")
+    out = output or job_output_path(spark, "purge_reports", location)
     write_table(remaining, f"{out}/report_generations")
     write_table(refused, f"{out}/refused_ids")
     written = spark.read.parquet(f"{out}/report_generations")

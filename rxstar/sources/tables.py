@@ -161,6 +161,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "rxstar", *parts)
 
 
+def job_output_path(spark: SparkSession, job: str, location: str) -> str:
+    """The output folder of a job run over the tables at `location`.
+
+    Keyed by the input location, so reruns over the same input find their own earlier
+    output (appends stay idempotent, streams resume) and different inputs never mix.
+    """
+    import hashlib
+
+    key = hashlib.sha1(os.path.abspath(location).encode()).hexdigest()[:16]
+    return output_path(spark, job, key)
+
+
 def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     """A new, never used path under the shared folder, for versions that must not overwrite inputs."""
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
