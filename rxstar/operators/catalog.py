@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rxstar.functions.columns import ilike_any, ilike_pattern, norm_text
 from rxstar.functions.frames import first_k_positions, with_positions
 
-NAME_ORDER = [F.asc("name"), F.asc("id")]
+def name_order() -> list[Column]:
+    """Name ascending in binary order, ties by ascending id."""
+    return [F.asc("name"), F.asc("id")]
 
 
 def full_description(name: Column, dosage: Column, package_size: Column) -> Column:
@@ -34,7 +36,7 @@ def search_products(products: DataFrame, search: str | None = None, category_id:
         rows = rows.filter(F.col("category_id") == F.lit(category_id))
     if search is not None:
         rows = rows.filter(ilike_any(["name", "code", "brand", "active_ingredient"], search))
-    return with_positions(rows.select("id", "code", "name", "category_id"), NAME_ORDER, dtype="int").select(
+    return with_positions(rows.select("id", "code", "name", "category_id"), name_order(), dtype="int").select(
         "position", "id", "code", "name", "category_id"
     )
 
@@ -51,7 +53,7 @@ def search_pharmacies(pharmacies: DataFrame, search: str | None = None, pharmacy
         rows = rows.filter(F.lower(F.col("customer_type")) == customer_type.lower())
     if state is not None:
         rows = rows.filter(F.coalesce(F.col("state").ilike(ilike_pattern(state)), F.lit(False)))
-    return with_positions(rows.select("id", "name", "city", "state"), NAME_ORDER, dtype="int").select(
+    return with_positions(rows.select("id", "name", "city", "state"), name_order(), dtype="int").select(
         "position", "id", "name", "city", "state"
     )
 
@@ -74,7 +76,7 @@ def suggest_products(products: DataFrame, query: str, k: int = 10) -> DataFrame:
         full_description(F.col("name"), F.col("dosage"), F.col("package_size")).alias("full_description"),
         "unit_price",
     )
-    return first_k_positions(rows, NAME_ORDER, k).select(
+    return first_k_positions(rows, name_order(), k).select(
         "position", "id", "code", "name", "brand", "full_description", "unit_price"
     )
 
@@ -87,7 +89,7 @@ def suggest_pharmacies(pharmacies: DataFrame, query: str, k: int = 10) -> DataFr
         "id", "code", "name", location_label(F.col("city"), F.col("state")).alias("location"),
         norm_text("pharmacy_type").alias("pharmacy_type"), norm_text("customer_type").alias("customer_type"),
     )
-    return first_k_positions(rows, NAME_ORDER, k).select(
+    return first_k_positions(rows, name_order(), k).select(
         "position", "id", "code", "name", "location", "pharmacy_type", "customer_type"
     )
 
@@ -99,7 +101,7 @@ def list_categories(categories: DataFrame, skip: int = 0, limit: int = 100) -> D
     if skip < 0:
         raise ValueError("skip must not be negative")
     rows = categories.filter(F.col("is_active")).select("id", "name", "parent_id")
-    numbered = with_positions(rows, NAME_ORDER, dtype="int")
+    numbered = with_positions(rows, name_order(), dtype="int")
     return numbered.filter((F.col("position") > skip) & (F.col("position") <= skip + limit)).select(
         "position", "id", "name", "parent_id"
     )

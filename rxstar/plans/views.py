@@ -193,7 +193,7 @@ def paginate_sales(spark: SparkSession, location: str, viewer_id: int | None = N
         Tables(spark, location).sale_records, viewer_id, viewer_role, product_id, pharmacy_id, sales_rep_id,
         status, start, end,
     )
-    return sales_views.paginate(filtered, sales_views.SALES_LISTING_ORDER, skip, limit)
+    return sales_views.paginate(filtered, sales_views.sales_listing_order(), skip, limit)
 
 
 PAGINATE_SALES_SQL = """
