@@ -34,14 +34,19 @@ def with_positions(df: DataFrame, order: list, name: str = "position", dtype: st
     Rows are range-partitioned on the order and sorted within each partition, so partition
     i holds a contiguous slice of the order. monotonically_increasing_id then carries the
     partition index (upper bits) and the row's index inside its sorted partition (lower 33
-    bits). A per-partition count, whose size is the number of partitions and so is safe to
-    broadcast, gives each partition's starting offset. `order` must end in a unique key so
-    that the numbering is deterministic.
+    bits). The tagged rows are checkpointed to the shared checkpoint folder before they are
+    counted: range bounds come from sampling, and two evaluations of the range shuffle
+    could otherwise split the rows differently. A per-partition count, whose size is the
+    number of partitions and so is safe to broadcast, gives each partition's starting
+    offset. `order` must end in a unique key so that the numbering is deterministic.
     """
     from pyspark.sql import Window
 
+    from rxstar.sources.tables import shared_root
+
+    shared_root(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

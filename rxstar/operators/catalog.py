@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxstar.functions.columns import ilike_any, ilike_pattern, norm_text
+from rxstar.functions.columns import contains_literal_any, ilike_any, ilike_pattern, norm_text
 from rxstar.functions.frames import first_k_positions, with_positions
 
 def name_order() -> list[Column]:
@@ -153,3 +153,15 @@ def lookup_users_by_handle(logins: DataFrame, users: DataFrame) -> DataFrame:
     """Every distinct handle of the sign-in log resolved to its account, matched exactly."""
     handles = logins.select("handle").distinct().withColumn("by_email", handle_kind(F.col("handle")))
     return handles.join(user_handles(users), ["handle", "by_email"], "left").select("handle", "user_id", "is_active")
+
+
+def text_search_products(products: DataFrame, term: str | None) -> DataFrame:
+    """Products whose name, description or manufacturer contain `term` literally, ignoring case."""
+    rows = products if not term else products.filter(contains_literal_any(["name", "description", "manufacturer"], term))
+    return rows.select("id", "code", "name")
+
+
+def text_search_pharmacies(pharmacies: DataFrame, term: str | None) -> DataFrame:
+    """Pharmacies whose name, first address line or city contain `term` literally, ignoring case."""
+    rows = pharmacies if not term else pharmacies.filter(contains_literal_any(["name", "address_line1", "city"], term))
+    return rows.select("id", "name", "city")

@@ -286,3 +286,25 @@ PURGE_REPORTS_SQL = """
 SELECT id, generated_by_user_id, report_type, status FROM report_generations
 WHERE NOT (id IN (1, 2, 3, 4, 5) AND generated_by_user_id = 13)
 """
+
+
+def text_search_products(spark: SparkSession, location: str, term: str = "ol") -> DataFrame:
+    """Catalogue products whose name, description or manufacturer contain a term literally."""
+    return catalog.text_search_products(Tables(spark, location).products, term)
+
+
+TEXT_SEARCH_PRODUCTS_SQL = """
+SELECT id, code, name FROM products
+WHERE contains(lower(name), 'ol') OR contains(lower(description), 'ol') OR contains(lower(manufacturer), 'ol')
+"""
+
+
+def text_search_pharmacies(spark: SparkSession, location: str, term: str = "central") -> DataFrame:
+    """Pharmacies whose name, first address line or city contain a term literally."""
+    return catalog.text_search_pharmacies(Tables(spark, location).pharmacies, term)
+
+
+TEXT_SEARCH_PHARMACIES_SQL = """
+SELECT id, name, city FROM pharmacies
+WHERE contains(lower(name), 'central') OR contains(lower(address_line1), 'central') OR contains(lower(city), 'central')
+"""
