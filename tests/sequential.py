@@ -181,3 +181,146 @@ def apply_patches(sales, patches, roles):
         state[p["sale_id"]] = new
         applied[p["sale_id"]] = applied.get(p["sale_id"], 0) + 1
     return state, applied
+
+
+PHARMACY_REQUIRED = {"name": ("name_invalid", 255), "address_line1": ("address_invalid", 255),
+                     "city": ("city_invalid", 100), "state": ("state_invalid", 50)}
+PHARMACY_TYPES = ["independent", "chain", "hospital", "clinic", "online"]
+CUSTOMER_TYPES = ["retail", "wholesale", "institutional"]
+
+
+def pharmacy_reasons(b, creating=True):
+    rs = set()
+    for f, (code, limit) in PHARMACY_REQUIRED.items():
+        if (creating or f in b) and bad_text(b.get(f), 1, limit):
+            rs.add(code)
+    e = b.get("email")
+    if e is not None and not (is_text(e) and EMAIL.match(e)):
+        rs.add("email_invalid")
+    cl = b.get("credit_limit")
+    if cl is not None and not (number(cl) is not None and number(cl) >= 0):
+        rs.add("credit_limit_invalid")
+    pt, ct = b.get("pharmacy_type"), b.get("customer_type")
+    if (pt is not None and pt not in PHARMACY_TYPES) or (ct is not None and ct not in CUSTOMER_TYPES):
+        rs.add("type_invalid")
+    if not creating and b.get("code") is not None and bad_text(b["code"], 1, 50):
+        rs.add("code_invalid")
+    return rs
+
+
+def user_reasons(b, creating=True, own_row=False):
+    rs = set()
+    if (creating or "email" in b) and not (is_text(b.get("email")) and EMAIL.match(b["email"])):
+        rs.add("email_invalid")
+    if (creating or "username" in b) and bad_text(b.get("username"), 3, 50):
+        rs.add("username_invalid")
+    if any((creating or f in b) and bad_text(b.get(f), 1, 100) for f in ("first_name", "last_name")):
+        rs.add("name_invalid")
+    if not own_row and b.get("role") is not None and b["role"] not in ("admin", "analyst", "sales_rep"):
+        rs.add("role_invalid")
+    return rs
+
+
+def product_update_bad(b):
+    bad = ("code" in b and bad_text(b["code"], 1, 50)) or ("name" in b and bad_text(b["name"], 1, 255))
+    bad = bad or ("category_id" in b and not isinstance(b["category_id"], int))
+    for f in ("unit_price", "suggested_retail_price", "cost_price"):
+        if b.get(f) is not None and not (number(b[f]) is not None and number(b[f]) > 0):
+            bad = True
+    return bad or any(is_text(b.get(f)) and len(b[f]) > limit for f, limit in PRODUCT_LIMITS.items())
+
+
+def replay(requests, tables):
+    """Every request judged against the tables as the earlier accepted requests left them."""
+    rows = {e: {r["id"]: r["is_active"] for r in tables[t]}
+            for e, t in (("category", "product_categories"), ("product", "products"), ("pharmacy", "pharmacies"),
+                         ("user", "users"), ("sale", "sale_records"))}
+    next_id = {e: max(rows[e], default=0) for e in rows}
+    codes = {e: {} for e in ("product", "pharmacy")}
+    for e, t in (("product", "products"), ("pharmacy", "pharmacies")):
+        for r in tables[t]:
+            if r["code"] is not None:
+                codes[e].setdefault(r["code"], set()).add(r["id"])
+    cat_names = {r["name"] for r in tables["product_categories"]}
+    emails = {r["email"] for r in tables["users"]}
+    usernames = {r["username"] for r in tables["users"]}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["request_id"]):
+        e, act, target = r["entity"], r["action"], r["target_id"]
+        b = parse(r["body"])
+        rs = set()
+        if act == "create":
+            if b is None:
+                rs = {"body_invalid"}
+            elif e == "category":
+                n, p = b.get("name"), b.get("parent_id")
+                if bad_text(n, 1, 100):
+                    rs.add("name_invalid")
+                if p is not None and not (isinstance(p, int) and p in rows["category"]):
+                    rs.add("parent_unknown")
+                if is_text(n) and n in cat_names:
+                    rs.add("name_taken")
+            elif e == "product":
+                held = {c for c, h in codes["product"].items() if h}
+                rs, _ = product_reasons(b, set(rows["category"]), held)
+            elif e == "pharmacy":
+                rs = pharmacy_reasons(b)
+                c = b.get("code")
+                if is_text(c) and codes["pharmacy"].get(c):
+                    rs.add("code_taken")
+            elif e == "user":
+                rs = user_reasons(b)
+                if is_text(b.get("email")) and b["email"] in emails:
+                    rs.add("email_taken")
+                if is_text(b.get("username")) and b["username"] in usernames:
+                    rs.add("username_taken")
+            if not rs:
+                next_id[e] += 1
+                rows[e][next_id[e]] = True
+                if e == "category":
+                    cat_names.add(b["name"])
+                if e in codes and is_text(b.get("code")):
+                    codes[e].setdefault(b["code"], set()).add(next_id[e])
+                if e == "user":
+                    emails.add(b["email"])
+                    usernames.add(b["username"])
+        elif act == "update":
+            own = e == "user" and r["requested_by"] == target
+            if e not in ("product", "pharmacy", "user"):
+                rs = {"unsupported"}
+            elif target not in rows[e]:
+                rs = {"target_unknown"}
+            else:
+                if e in ("product", "pharmacy") and not rows[e][target]:
+                    rs.add("target_inactive")
+                if b is None:
+                    rs.add("body_invalid")
+                else:
+                    bad = {"product": lambda: product_update_bad(b), "pharmacy": lambda: bool(pharmacy_reasons(b, False)),
+                           "user": lambda: bool(user_reasons(b, False, own))}[e]()
+                    if bad:
+                        rs.add("value_invalid")
+                    c = b.get("code") if e in codes and is_text(b.get("code")) else None
+                    if c is not None and any(h != target for h in codes[e].get(c, set())):
+                        rs.add("code_conflict")
+            if not rs:
+                if e in codes and is_text(b.get("code")):
+                    codes[e].setdefault(b["code"], set()).add(target)
+                if e == "user":
+                    if is_text(b.get("email")):
+                        emails.add(b["email"])
+                    if is_text(b.get("username")):
+                        usernames.add(b["username"])
+        elif act == "delete":
+            if e == "category":
+                rs = {"unsupported"}
+            elif target not in rows[e]:
+                rs = {"target_unknown"}
+            elif e == "user" and r["requested_by"] == target:
+                rs = {"self"}
+            elif e != "user" and not rows[e][target]:
+                rs = {"already_inactive"}
+            if not rs:
+                rows[e][target] = False
+        out[r["request_id"]] = (not rs, tuple(sorted(rs)))
+    return out
