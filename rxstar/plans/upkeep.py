@@ -13,14 +13,14 @@ from rxstar.operators import maintenance
 from rxstar.sources.tables import Tables, job_output_path, schema_of, write_table
 
 
-def compact_sale_records(spark: SparkSession, location: str, output: str | None = None, files_per_month: int = 4) -> DataFrame:
+def compact_sale_records(spark: SparkSession, location: str, output: str | None = None, partitions: int | None = None) -> DataFrame:
     """Store the sales extract, normalised, partitioned by sale month; a rerun replaces it.
 
     The scan uses the declared schema, so a file whose column types differ fails the job.
     """
     t = Tables(spark, location)
     out = output or job_output_path(spark, "compact_sale_records", location)
-    maintenance.write_compacted(maintenance.compact_sale_records(t.sale_records), out, files_per_month)
+    maintenance.write_compacted(maintenance.compact_sale_records(t.sale_records), out, partitions)
     return spark.read.parquet(out).select(*maintenance.COMPACT_COLUMNS)
 
 
