@@ -31,7 +31,6 @@ REPORT_TYPES = [
     "comparative_analysis",
 ]
 REPORT_FORMATS = ["pdf", "excel", "csv"]
-REPORT_STATUSES = ["pending", "completed", "failed"]
 
 
 def day_start(day: dt.date | str) -> Column:
@@ -76,7 +75,7 @@ def active_sales(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("is_active"))
 
 
-def effective_date(df: DataFrame | None = None) -> Column:
+def effective_date() -> Column:
     """The date a sale counts on: its sale date, else when it was recorded."""
     return F.coalesce(F.col("sale_date"), F.col("created_at"))
 
@@ -142,11 +141,6 @@ def zero_sum(c: Column, dtype: str = MONEY_SUM) -> Column:
     return F.coalesce(c, F.lit(0).cast(dtype))
 
 
-def empty_to_null(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c == "", F.lit(None)).otherwise(c)
-
-
 def fits_money(value: Column) -> Column:
     """True when an exact decimal value fits decimal(10,2) without rounding."""
     return F.abs(value) < F.lit(100_000_000).cast("decimal(38,2)")

@@ -17,9 +17,6 @@ from rxstar.functions.columns import MONEY_SUM, active_sales, date_range_conditi
 from rxstar.functions.frames import with_scalars
 from rxstar.functions.periods import RESAMPLE_LOOKBACK_DAYS, bucket_start, spine
 
-METRICS = ("revenue", "orders", "customers")
-
-
 def _metric_value(metric: str) -> Column:
     if metric == "revenue":
         return F.sum("final_amount").cast(MONEY_SUM)
