@@ -101,6 +101,39 @@ def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(location, name))
 
 
+# Text columns holding enum member names, lower-cased when read from the operational database.
+ENUM_COLUMNS = {
+    "sale_records": ["payment_method", "status"],
+    "pharmacies": ["pharmacy_type", "customer_type"],
+    "users": ["role"],
+    "report_generations": ["report_type", "format_type", "status"],
+}
+
+
+def load_table_jdbc(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str], partitions: int = 64
+) -> DataFrame:
+    """Typed parallel scan of one table of the operational database over JDBC.
+
+    The read is split into `partitions` ranges of `id` between its current minimum and
+    maximum (fetched with one small pushed-down query), so executors read in parallel.
+    Columns are cast to the declared types and enum text is lower-cased.
+    """
+    from pyspark.sql import functions as F
+
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b", properties=properties).first()
+    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    raw = spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+                          numPartitions=partitions, properties=properties)
+    schema = schema_of(name)
+    enums = set(ENUM_COLUMNS.get(name, []))
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name).cast(field.dataType)
+        cols.append((F.lower(c) if field.name in enums else c).alias(field.name))
+    return raw.select(*cols)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Persist a table as Parquet, optionally partitioned (the fact table by sale month)."""
     writer = df.write.mode(mode)
