@@ -31,9 +31,18 @@ def sales_in_range(
     """Active sales (any status) whose sale date lies in [start, end], each bound optional.
 
     The end bound is midnight of the end day unless `include_end_day`. The filter compares
-    the raw column with literals so that it reaches the Parquet scan.
+    the raw column with literals so that it reaches the Parquet scan. On a table stored
+    partitioned by `sale_month` (see compact_sale_records) the implied month bounds are
+    added as well, so whole month directories outside the range are never listed or read.
     """
-    return active_sales(sales).filter(date_range_condition(F.col("sale_date"), start, end, include_end_day))
+    rows = active_sales(sales).filter(date_range_condition(F.col("sale_date"), start, end, include_end_day))
+    if "sale_month" in sales.columns:
+        start, end = as_date(start), as_date(end)
+        if start is not None:
+            rows = rows.filter(F.col("sale_month") >= F.lit(start.replace(day=1)))
+        if end is not None:
+            rows = rows.filter(F.col("sale_month") <= F.lit(end.replace(day=1)))
+    return rows
 
 
 def resolve_range(period: str, start: dt.date | None, end: dt.date | None, as_of: dt.date) -> tuple[dt.date, dt.date]:

@@ -120,6 +120,21 @@ def sales_summary(
     )
 
 
+SALES_SUMMARY_SQL = """
+WITH s AS (SELECT * FROM sale_records WHERE is_active),
+p AS (SELECT p.name, SUM(s.final_amount) AS r FROM s JOIN products p ON p.id = s.product_id GROUP BY 1),
+f AS (SELECT f.name, SUM(s.final_amount) AS r FROM s JOIN pharmacies f ON f.id = s.pharmacy_id GROUP BY 1)
+SELECT COUNT(*) AS total_sales, CAST(COALESCE(SUM(final_amount), 0) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_quantity,
+       CASE WHEN COUNT(*) > 0 THEN CAST(SUM(final_amount) AS DOUBLE) / COUNT(*) ELSE 0.0 END AS average_order_value,
+       (SELECT name FROM p ORDER BY r DESC, name LIMIT 1) AS top_product,
+       (SELECT name FROM f ORDER BY r DESC, name LIMIT 1) AS top_pharmacy,
+       COALESCE(CAST(MIN(sale_date) AS DATE), DATE '2025-06-30') AS period_start,
+       COALESCE(CAST(MAX(sale_date) AS DATE), DATE '2025-06-30') AS period_end
+FROM s
+"""
+
+
 def best_seller_by_name(
     spark: SparkSession, location: str, dimension: str = "product", viewer_id: int | None = None,
     viewer_role: str = "admin", start=None, end=None,

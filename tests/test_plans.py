@@ -131,3 +131,14 @@ def test_update_jobs_write_new_versions(spark, data_root, scratch_dir):
         assert products[i].updated_at is not None
     for i in set(stored) - touched:
         assert products[i] == stored[i]
+
+
+def test_month_partitions_are_pruned_on_compacted_sales(spark, data_root, scratch_dir):
+    location = os.path.join(data_root, "sf0.001")
+    upkeep.compact_sale_records(spark, location, output=scratch_dir)
+    compacted = spark.read.parquet(scratch_dir)
+    rows = performance.sales_in_range(compacted, dt.date(2025, 1, 10), dt.date(2025, 3, 5))
+    text = plan_text(rows)
+    assert "PartitionFilters: [isnotnull(sale_month" in text and "2025-01-01" in text and "2025-03-01" in text
+    plain = performance.sales_in_range(Tables(spark, location).sale_records, dt.date(2025, 1, 10), dt.date(2025, 3, 5))
+    assert sorted(r.id for r in rows.collect()) == sorted(r.id for r in plain.collect())
