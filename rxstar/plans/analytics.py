@@ -203,6 +203,16 @@ def sales_alerts(spark: SparkSession, location: str, days: int = 30) -> DataFram
     return dashboard.sales_alerts(period_comparison(spark, location, days))
 
 
+SALES_ALERTS_SQL = f"""
+WITH c AS ({PERIOD_COMPARISON_SQL})
+SELECT 'Revenue declined by more than 10% compared to previous period' AS alert, revenue_growth AS value
+FROM c WHERE revenue_growth < -10
+UNION ALL
+SELECT 'Order volume is significantly lower than previous period' AS alert, orders_growth AS value
+FROM c WHERE current_orders < 0.8 * previous_orders
+"""
+
+
 def monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per yyyy-MM from 180 days before AS_OF onwards."""
     return dashboard.monthly_revenue(Tables(spark, location).sale_records, AS_OF)
@@ -367,6 +377,18 @@ def trend_summary(spark: SparkSession, location: str, metric: str = "revenue", p
     )
 
 
+TREND_SUMMARY_SQL = f"""
+WITH s AS ({RESAMPLE_SALES_SQL}),
+t AS (SELECT COUNT(*) AS n, arg_min(CAST(value AS DOUBLE), bucket_start) AS f, arg_max(CAST(value AS DOUBLE), bucket_start) AS l,
+             COALESCE(SUM(CAST(value AS DOUBLE)), 0) AS total FROM s),
+k AS (SELECT n, total, l, CASE WHEN n > 2 THEN (l - f) / (n - 1) ELSE 0.0 END AS slope FROM t)
+SELECT CAST(n AS INTEGER) AS n, slope,
+       CASE WHEN slope > 0 THEN 'increasing' WHEN slope < 0 THEN 'decreasing' ELSE 'stable' END AS direction,
+       CASE WHEN n > 2 AND total > 0 THEN abs(slope) / (total / n) ELSE 0.0 END AS strength
+FROM k
+"""
+
+
 def trend_forecast(
     spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", periods: int = 3
 ) -> DataFrame:
@@ -374,6 +396,15 @@ def trend_forecast(
     return trends.trend_forecast(resample_sales(spark, location, metric, period), periods)
 
 
+TREND_FORECAST_SQL = f"""
+WITH s AS ({RESAMPLE_SALES_SQL}),
+t AS (SELECT COUNT(*) AS n, arg_min(CAST(value AS DOUBLE), bucket_start) AS f, arg_max(CAST(value AS DOUBLE), bucket_start) AS l FROM s),
+k AS (SELECT n, l, CASE WHEN n > 2 THEN (l - f) / (n - 1) ELSE 0.0 END AS slope FROM t)
+SELECT CAST(r.i AS INTEGER) AS period, greatest(0.0, k.l + k.slope * r.i) AS forecasted_value
+FROM k, range(1, 4) r(i) WHERE k.n > 0
+"""
+
+
 def sales_trend_analysis(
     spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", periods: int = 3
 ) -> DataFrame:
@@ -386,6 +417,21 @@ def product_trends(spark: SparkSession, location: str) -> DataFrame:
     return trends.product_trends(Tables(spark, location).sale_records, AS_OF)
 
 
+PRODUCT_TRENDS_SQL = """
+WITH m AS (SELECT product_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(SUM(final_amount) AS DOUBLE) AS r
+           FROM sale_records
+           WHERE is_active AND sale_date >= TIMESTAMP '2024-06-30' AND sale_date <= TIMESTAMP '2025-06-30' GROUP BY 1, 2),
+a AS (SELECT product_id, datediff('month', MIN(month), MAX(month)) + 1 AS n, arg_min(r, month) AS f, arg_max(r, month) AS l,
+             SUM(r) AS total FROM m GROUP BY 1),
+b AS (SELECT *, CASE WHEN n > 2 THEN (l - f) / (n - 1) ELSE 0.0 END AS slope FROM a)
+SELECT product_id, CAST(n AS INTEGER) AS n, slope,
+       CASE WHEN slope > 0 THEN 'increasing' WHEN slope < 0 THEN 'decreasing' ELSE 'stable' END AS direction,
+       CASE WHEN n > 2 AND total > 0 THEN abs(slope) / (total / n) ELSE 0.0 END AS strength,
+       greatest(0.0, l + slope * 1) AS forecast_1, greatest(0.0, l + slope * 2) AS forecast_2, greatest(0.0, l + slope * 3) AS forecast_3
+FROM b
+"""
+
+
 def trend_regression(spark: SparkSession, location: str) -> DataFrame:
     """Least-squares line, fit and next value of every product's monthly revenue."""
     return trends.trend_regression(Tables(spark, location).sale_records)

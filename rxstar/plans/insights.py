@@ -143,12 +143,51 @@ def category_rollup(spark: SparkSession, location: str) -> DataFrame:
     return hierarchy.category_rollup(t.product_categories, t.products, t.sale_records)
 
 
+CATEGORY_ROLLUP_SQL = """
+WITH RECURSIVE walk(start, node, nxt, depth, path) AS (
+  SELECT id, id, parent_id, 0, [id] FROM product_categories
+  UNION ALL
+  SELECT w.start, c.id, c.parent_id, w.depth + 1, list_append(w.path, c.id)
+  FROM walk w JOIN product_categories c ON c.id = w.nxt WHERE NOT list_contains(w.path, c.id)
+),
+last AS (SELECT start, arg_max(node, depth) AS node, arg_max_null(nxt, depth) AS nxt, arg_max(path, depth) AS path, MAX(depth) AS depth
+         FROM walk GROUP BY start),
+own AS (SELECT c.id, COALESCE(SUM(s.final_amount), 0) AS r FROM product_categories c
+        LEFT JOIN products p ON p.category_id = c.id LEFT JOIN sale_records s ON s.product_id = p.id AND s.is_active GROUP BY c.id),
+below AS (SELECT w.node AS id, SUM(o.r) AS r FROM walk w JOIN own o ON o.id = w.start WHERE w.depth >= 1 GROUP BY 1)
+SELECT l.start AS category_id,
+       CASE WHEN NOT COALESCE(list_contains(l.path, l.nxt), false) THEN CAST(l.depth AS INTEGER) END AS depth,
+       CASE WHEN NOT COALESCE(list_contains(l.path, l.nxt), false) THEN l.node END AS root_id,
+       CAST(o.r AS DECIMAL(20,2)) AS own_revenue, CAST(o.r + COALESCE(b.r, 0) AS DECIMAL(20,2)) AS total_revenue
+FROM last l JOIN own o ON o.id = l.start LEFT JOIN below b ON b.id = l.start
+"""
+
+
 def manager_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Revenue of each user and of everyone reporting to them."""
     t = Tables(spark, location)
     return hierarchy.manager_rollup(t.users, t.sale_records)
 
 
+MANAGER_ROLLUP_SQL = """
+WITH RECURSIVE walk(start, node, nxt, depth, path) AS (
+  SELECT id, id, manager_id, 0, [id] FROM users
+  UNION ALL
+  SELECT w.start, u.id, u.manager_id, w.depth + 1, list_append(w.path, u.id)
+  FROM walk w JOIN users u ON u.id = w.nxt WHERE NOT list_contains(w.path, u.id)
+),
+last AS (SELECT start, arg_max_null(nxt, depth) AS nxt, arg_max(path, depth) AS path, MAX(depth) AS depth FROM walk GROUP BY start),
+own AS (SELECT u.id, COALESCE(SUM(s.final_amount), 0) AS r FROM users u
+        LEFT JOIN sale_records s ON s.sales_rep_id = u.id AND s.is_active GROUP BY u.id),
+below AS (SELECT w.node AS id, COUNT(*) AS members, SUM(o.r) AS r FROM walk w JOIN own o ON o.id = w.start WHERE w.depth >= 1 GROUP BY 1)
+SELECT l.start AS user_id,
+       CASE WHEN NOT COALESCE(list_contains(l.path, l.nxt), false) THEN CAST(l.depth AS INTEGER) END AS depth,
+       COALESCE(b.members, 0) AS team_size,
+       CAST(o.r AS DECIMAL(20,2)) AS own_revenue, CAST(o.r + COALESCE(b.r, 0) AS DECIMAL(20,2)) AS team_revenue
+FROM last l JOIN own o ON o.id = l.start LEFT JOIN below b ON b.id = l.start
+"""
+
+
 def approx_distinct_customers(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct buying pharmacies per month and product."""
     return estimates.approx_distinct_customers(Tables(spark, location).sale_records)
