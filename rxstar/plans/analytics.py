@@ -110,6 +110,19 @@ def sales_performance(
     )
 
 
+SALES_PERFORMANCE_SQL = f"""
+WITH p AS ({SALES_BY_PERIOD_SQL}), g AS ({LATEST_PERIOD_GROWTH_SQL}), tp AS ({TOP_PRODUCTS_SQL}), tf AS ({TOP_PHARMACIES_SQL})
+SELECT (SELECT COALESCE(list({{'period_start': period_start, 'revenue': revenue, 'quantity': quantity, 'orders': orders,
+                               'average_order_value': average_order_value}} ORDER BY period_start), []) FROM p) AS periods,
+       g.total_revenue, g.growth_rate,
+       (SELECT COALESCE(list({{'product_id': product_id, 'name': name, 'code': code, 'revenue': revenue, 'quantity': quantity}}
+                             ORDER BY rank), []) FROM tp) AS top_products,
+       (SELECT COALESCE(list({{'pharmacy_id': pharmacy_id, 'name': name, 'location': location, 'revenue': revenue, 'orders': orders}}
+                             ORDER BY rank), []) FROM tf) AS top_pharmacies
+FROM g
+"""
+
+
 def sales_summary(
     spark: SparkSession, location: str, viewer_id: int | None = None, viewer_role: str = "admin", start=None, end=None
 ) -> DataFrame:
@@ -472,3 +485,32 @@ SELECT p.month, CASE WHEN o.om <> 0 THEN p.mm / o.om END AS seasonal_index,
        abs(CASE WHEN o.om <> 0 THEN p.mm / o.om END - 1) > 0.2 AS flagged
 FROM p, o
 """
+
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH c AS ({PERIOD_COMPARISON_SQL}), tp AS ({DASHBOARD_TOP_PRODUCTS_SQL}), rs AS ({RECENT_SALES_SQL}),
+mr AS ({MONTHLY_REVENUE_SQL}), al AS ({SALES_ALERTS_SQL})
+SELECT c.*, (SELECT COUNT(*) FILTER (WHERE is_active) FROM pharmacies) AS active_pharmacies,
+       (SELECT COALESCE(list({{'product_id': product_id, 'name': name, 'revenue': revenue}} ORDER BY rank), []) FROM tp) AS top_products,
+       (SELECT COALESCE(list({{'id': id, 'final_amount': final_amount, 'sale_date': sale_date, 'status': status}}
+                             ORDER BY created_at DESC NULLS LAST, id), []) FROM rs) AS recent_sales,
+       (SELECT COALESCE(list({{'month': month, 'revenue': revenue}} ORDER BY month), []) FROM mr) AS monthly_revenue,
+       (SELECT COALESCE(list(alert ORDER BY CASE WHEN alert LIKE 'Revenue%' THEN 0 ELSE 1 END), []) FROM al) AS alerts
+FROM c
+"""
+
+SALES_TREND_ANALYSIS_SQL = f"""
+WITH s AS ({RESAMPLE_SALES_SQL}),
+t AS (SELECT COUNT(*) AS n, arg_min(CAST(value AS DOUBLE), bucket_start) AS f, arg_max(CAST(value AS DOUBLE), bucket_start) AS l,
+             COALESCE(SUM(CAST(value AS DOUBLE)), 0) AS total FROM s),
+k AS (SELECT *, CASE WHEN n > 2 THEN (l - f) / (n - 1) ELSE 0.0 END AS slope FROM t)
+SELECT 'Revenue Trend Analysis' AS analysis_name,
+       CASE WHEN slope > 0 THEN 'increasing' WHEN slope < 0 THEN 'decreasing' ELSE 'stable' END AS trend_direction,
+       CASE WHEN n > 2 AND total > 0 THEN abs(slope) / (total / n) ELSE 0.0 END AS trend_strength,
+       false AS seasonal_pattern,
+       CASE WHEN n > 0 THEN [{{'period': 1, 'forecasted_value': greatest(0.0, l + slope * 1)}},
+                             {{'period': 2, 'forecasted_value': greatest(0.0, l + slope * 2)}},
+                             {{'period': 3, 'forecasted_value': greatest(0.0, l + slope * 3)}}] END AS forecast,
+       'monthly' AS analysis_period
+FROM k
+"""

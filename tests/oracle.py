@@ -38,12 +38,13 @@ def _norm(v):
         return ("d", v)
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None))
+    if hasattr(v, "asDict"):
+        return ("r", tuple(_norm(x) for x in v))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
-        return ("r", tuple(_norm(x) for x in v))
+        # A DuckDB struct arrives as a dict in field order, like a Spark Row.
+        return ("r", tuple(_norm(x) for x in v.values()))
     return ("v", v)
 
 
