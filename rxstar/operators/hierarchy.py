@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxstar.functions.columns import MONEY_SUM, active_sales, zero_sum
+from rxstar.sources.tables import shared_root
 
 _WALK_SQL = """
-WITH RECURSIVE walk(start, node, next, depth, path) AS (
+WITH RECURSIVE walk(start, node, next, depth, path) MAX RECURSION LEVEL {levels} AS (
   SELECT id, id, parent, 0, array(id) FROM {nodes}
   UNION ALL
   SELECT w.start, n.id, n.parent, w.depth + 1, concat(w.path, array(n.id))
@@ -26,9 +27,24 @@ SELECT start, node, next, depth, path FROM walk
 
 
 def ancestor_walk(nodes: DataFrame) -> DataFrame:
-    """Every step of the walk up from each node of (id, parent): (start, node, next, depth, path)."""
+    """Every step of the walk up from each node of (id, parent): (start, node, next, depth, path).
+
+    A walk never revisits a node, so it has at most as many steps as there are nodes; that
+    count bounds the recursion. The walk holds one row per (node, ancestor), more than the
+    default cap on recursive rows for a large staff table, so the cap is lifted while the
+    walk is computed and checkpointed to the shared checkpoint folder, then restored.
+    """
     spark = nodes.sparkSession
-    return spark.sql(_WALK_SQL, nodes=nodes.select("id", "parent"))
+    shared_root(spark)
+    pairs = nodes.select("id", "parent")
+    levels = pairs.count() + 1
+    key = "spark.sql.cteRecursionRowLimit"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        return spark.sql(_WALK_SQL.replace("{levels}", str(levels)), nodes=pairs).checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def walk_summary(walk: DataFrame) -> DataFrame:

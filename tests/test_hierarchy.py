@@ -59,3 +59,14 @@ def test_manager_rollup_counts_whole_team(spark):
     assert (got[3].team_size, got[3].team_revenue, got[3].depth) == (1, d("70.00"), 1)
     assert (got[4].team_size, got[4].depth) == (0, 2)
     assert got[5].depth is None and got[5].team_size == 1
+
+
+def test_reporting_line_deeper_than_the_default_recursion_cap(spark):
+    # Made-up chain of 120 users, each managed by the previous one.
+    users = table(spark, "users", [{"id": i, "manager_id": i - 1 if i > 1 else None, "role": "sales_rep"} for i in range(1, 121)])
+    sales = table(spark, "sale_records", [
+        {"id": 1, "product_id": 1, "pharmacy_id": 1, "sales_rep_id": 120, "quantity": 1, "unit_price": d("1"),
+         "total_price": d("1"), "final_amount": d("5.00")}
+    ])
+    got = {r.user_id: r for r in hierarchy.manager_rollup(users, sales).collect()}
+    assert (got[120].depth, got[1].team_size, got[1].team_revenue) == (119, 119, d("5.00"))
