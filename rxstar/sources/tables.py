@@ -7,7 +7,9 @@ Scans are lazy: Catalyst prunes columns and pushes filters into the Parquet read
 
 from __future__ import annotations
 
+import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -181,8 +183,6 @@ def shared_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
-        import tempfile
-
         root = tempfile.mkdtemp(prefix="rxstar-")
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -193,13 +193,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "rxstar", *parts)
 
 
+# Layout version of job outputs; a change of layout starts new output folders.
+OUTPUT_LAYOUT = "1"
+
+
 def job_output_path(spark: SparkSession, job: str, location: str) -> str:
     """The output folder of a job run over the tables at `location`.
 
-    Keyed by the input location, so reruns over the same input find their own earlier
-    output (appends stay idempotent, streams resume) and different inputs never mix.
+    Keyed by the input location (and the output layout), so reruns over the same input find
+    their own earlier output (appends stay idempotent, streams resume) and different inputs
+    never mix.
     """
-    import hashlib
-
-    key = hashlib.sha1(os.path.abspath(location).encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{OUTPUT_LAYOUT}:{os.path.abspath(location)}".encode()).hexdigest()[:16]
     return output_path(spark, job, key)
\ No newline at end of file
