@@ -70,7 +70,13 @@ SELECT id, reasons FROM r WHERE len(reasons) > 0
 
 
 def apply_sale_patches(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge partial sale updates in arrival order; write the new sales table and rejected patches."""
+    """Merge partial sale updates in arrival order; answer one row per sale.
+
+    Writes under `output`: the judged patches, the quarantine of rejected ones (patch_id,
+    sale_id, reason) and `sale_records_changed`, the new full rows of the patched sales. The
+    stored fact table is not rewritten; `maintenance.merge_changed_sales` reads the new
+    version.
+    """
     t = Tables(spark, location)
     out = output or job_output_path(spark, "apply_sale_patches", location)
     judged = maintenance.judge_patches(t.sale_records, t.sale_patches, t.users)
@@ -78,8 +84,8 @@ def apply_sale_patches(spark: SparkSession, location: str, output: str | None =
     judged = spark.read.parquet(f"{out}/judged_patches")
     write_table(judged.filter(F.col("reason").isNotNull()).select("patch_id", "sale_id", "reason"), f"{out}/quarantine")
     patched = maintenance.apply_sale_patches(t.sale_records, judged)
-    write_table(patched, f"{out}/sale_records")
-    return spark.read.parquet(f"{out}/sale_records")
+    write_table(maintenance.changed_sales(t.sale_records, patched), f"{out}/sale_records_changed")
+    return patched
 
 
 def record_last_login(spark: SparkSession, location: str) -> DataFrame:
