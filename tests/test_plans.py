@@ -12,7 +12,7 @@ import os
 import pytest
 
 from rxstar.functions.frames import with_positions
-from rxstar.operators import performance
+from rxstar.operators import maintenance, performance
 from rxstar.plans import analytics, changes, ingestion, insights, reporting, upkeep, views
 from rxstar.sources.tables import Tables
 
@@ -142,3 +142,19 @@ def test_month_partitions_are_pruned_on_compacted_sales(spark, data_root, scratc
     assert "PartitionFilters: [isnotnull(sale_month" in text and "2025-01-01" in text and "2025-03-01" in text
     plain = performance.sales_in_range(Tables(spark, location).sale_records, dt.date(2025, 1, 10), dt.date(2025, 3, 5))
     assert sorted(r.id for r in rows.collect()) == sorted(r.id for r in plain.collect())
+
+
+def test_current_sales_merges_appends_changes_and_deletes(spark, data_root, scratch_dir):
+    location = os.path.join(data_root, "sf0.001")
+    stored = Tables(spark, location).sale_records
+    ingestion.ingest_sale_submissions(spark, location, output=os.path.join(scratch_dir, "ingest"))
+    upkeep.apply_sale_patches(spark, location, output=os.path.join(scratch_dir, "patches"))
+    changes.soft_delete_entities(spark, location, output=os.path.join(scratch_dir, "deletes"))
+    appended = spark.read.parquet(os.path.join(scratch_dir, "ingest", "sale_records_appended"))
+    changed = spark.read.parquet(os.path.join(scratch_dir, "patches", "sale_records_changed"))
+    deleted = spark.read.parquet(os.path.join(scratch_dir, "deletes", "sale_records_deleted"))
+    current = maintenance.current_sales(stored, appended, changed, deleted)
+    assert current.count() == stored.count() + appended.count()
+    assert current.select("id").distinct().count() == current.count()
+    gone = {r.id for r in deleted.collect()}
+    assert all(not r.is_active for r in current.filter(current.id.isin(list(gone) or [-1])).collect())
