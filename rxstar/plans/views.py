@@ -266,15 +266,18 @@ FROM report_generations GROUP BY 1, 2
 """
 
 
-def purge_reports(spark: SparkSession, location: str, ids: tuple[int, ...] = (1, 2, 3, 4, 5),
+def purge_reports(spark: SparkSession, location: str, ids: list[int] | None = None,
                   viewer_id: int = 13, viewer_role: str = "analyst", output: str | None = None) -> DataFrame:
     """Hard-delete the listed manifest rows the viewer may delete; writes the new manifest.
 
+    By default every report of the manifest is requested, so the viewer's own reports are
+    removed and all others refused.
+
     The rewritten manifest and the refused ids go to `output` (by default a folder under the
     session's shared checkpoint directory); the answer is read back from what was written.
     """
     t = Tables(spark, location)
-    remaining, refused = reports.purge_reports(t.report_generations, list(ids), viewer_id, viewer_role)
+    remaining, refused = reports.purge_reports(t.report_generations, ids, viewer_id, viewer_role)
     out = output or job_output_path(spark, "purge_reports", location)
     write_table(remaining, f"{out}/report_generations")
     write_table(refused, f"{out}/refused_ids")
@@ -284,7 +287,7 @@ def purge_reports(spark: SparkSession, location: str, ids: tuple[int, ...] = (1,
 
 PURGE_REPORTS_SQL = """
 SELECT id, generated_by_user_id, report_type, status FROM report_generations
-WHERE NOT (id IN (1, 2, 3, 4, 5) AND generated_by_user_id = 13)
+WHERE generated_by_user_id <> 13
 """
 
 
