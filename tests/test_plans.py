@@ -158,3 +158,13 @@ def test_current_sales_merges_appends_changes_and_deletes(spark, data_root, scra
     assert current.select("id").distinct().count() == current.count()
     gone = {r.id for r in deleted.collect()}
     assert all(not r.is_active for r in current.filter(current.id.isin(list(gone) or [-1])).collect())
+
+
+def test_recommended_settings_scale_with_input():
+    from rxstar.sources.session import recommended_conf
+
+    small = recommended_conf(10 * 1024**2, 8)
+    large = recommended_conf(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
