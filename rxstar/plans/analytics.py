@@ -1,6 +1,6 @@
 """Named analytics jobs over the tables at a location, with their default parameters.
 
-The reference date of every default window is AS_OF; a caller passes its own. The SQL
+The as-of date of every default window is AS_OF; a caller passes its own. The SQL
 constants state the same answers for DuckDB over the same tables, as a test of each job.
 """
 

@@ -1,4 +1,4 @@
-"""Row-at-a-time reference models of the request and patch rules, applied in arrival order.
+"""Row-at-a-time models of the request and patch rules, applied in arrival order.
 
 They state the rules as plain loops over small inputs so that the Spark jobs, which judge
 all requests at once, can be compared with them.
