@@ -66,6 +66,10 @@ class SaleIngestStream:
         numbered = ingest.number_accepted(evaluated, base)
         rows = numbered.withColumn("_new_id", F.when(F.col("accepted"), F.col("_max_id") + F.col("_rank")))
         write_table(rows.select(*LEDGER_COLUMNS), f"{self.ledger}/batch={batch_id}")
+        # The batch's contribution to revenue per sale day, kept beside the ledger so the
+        # daily totals are current after every batch, late sales included.
+        written = spark.read.parquet(f"{self.ledger}/batch={batch_id}")
+        write_table(daily_partials(written), f"{self.out}/daily/batch={batch_id}")
 
 
 def run_ingest_stream(
@@ -101,8 +105,20 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger").filter(~F.col("accepted")).select("seq", "received_at", "submitted_by", "reasons")
 
 
-def daily_revenue(spark: SparkSession, out: str) -> DataFrame:
-    """Revenue and order count per sale day of the accepted submissions, late ones included."""
-    return appended_sales(spark, out).groupBy(F.to_date("sale_date").alias("sale_day")).agg(
+def daily_partials(ledger_rows: DataFrame) -> DataFrame:
+    """Revenue and orders per sale day of the accepted rows of one batch."""
+    return ledger_rows.filter("accepted").groupBy(F.to_date("sale_date").alias("sale_day")).agg(
         F.sum("final_amount").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
+
+
+def daily_revenue(spark: SparkSession, out: str) -> DataFrame:
+    """Revenue and order count per sale day of the accepted submissions, late ones included.
+
+    The per-batch partials are summed; each batch's partial is rewritten, never added
+    twice, when the batch is replayed.
+    """
+    partials = spark.read.parquet(f"{out}/daily")
+    return partials.groupBy("sale_day").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
+    )
