@@ -67,25 +67,7 @@ def sales_metrics(
         F.sum(F.when(has_cost, F.col("final_amount"))).alias("_costed_revenue"),
         F.sum(F.when(has_cost, F.col("_cost") * F.col("quantity"))).alias("_cost_total"),
     )
-    period_total = F.sum("revenue").over(Window.partitionBy("period_start"))
-    prev = Window.partitionBy("dim_key").orderBy("period_start")
-    prev_revenue = F.when(
-        F.lag("period_start").over(prev) == previous_bucket(F.col("period_start"), grain), F.lag("revenue").over(prev)
-    )
-    margin = (F.col("_costed_revenue") - F.col("_cost_total")) * F.lit(100) / F.col("_costed_revenue")
-    return per_key.select(
-        "period_start",
-        "dim_key",
-        "revenue",
-        "quantity",
-        "orders",
-        "customers",
-        (F.col("revenue").cast("double") / F.col("orders")).alias("average_order_value"),
-        F.when(F.col("quantity") != 0, F.col("revenue").cast("double") / F.col("quantity")).alias("average_selling_price"),
-        F.when(F.col("_costed_revenue") != 0, margin.cast("double")).alias("gross_margin"),
-        F.when(period_total != 0, F.col("revenue").cast("double") * 100 / period_total.cast("double")).alias("share"),
-        growth_pct(F.col("revenue"), prev_revenue).alias("revenue_growth"),
-    )
+    return per_key.select(*_metric_columns(grain, []))
 
 
 def latest_competitor_revenue(competitors: DataFrame) -> DataFrame:
@@ -243,3 +225,73 @@ def sector_summary(sales: DataFrame, pharmacies: DataFrame) -> DataFrame:
         zero_sum(F.col("revenue")).alias("revenue"),
         F.coalesce(F.col("pharmacies"), F.lit(0)).cast("bigint").alias("pharmacies"),
     )
+
+
+def _metric_columns(grain: str, partition: list[str]) -> list[Column]:
+    """The derived metrics over aggregated (period_start, dim_key) rows; windows run per `partition`."""
+    period_total = F.sum("revenue").over(Window.partitionBy(*partition, "period_start"))
+    prev = Window.partitionBy(*partition, "dim_key").orderBy("period_start")
+    prev_revenue = F.when(
+        F.lag("period_start").over(prev) == previous_bucket(F.col("period_start"), grain), F.lag("revenue").over(prev)
+    )
+    margin = (F.col("_costed_revenue") - F.col("_cost_total")) * F.lit(100) / F.col("_costed_revenue")
+    return [
+        "period_start",
+        "dim_key",
+        "revenue",
+        "quantity",
+        "orders",
+        "customers",
+        (F.col("revenue").cast("double") / F.col("orders")).alias("average_order_value"),
+        F.when(F.col("quantity") != 0, F.col("revenue").cast("double") / F.col("quantity")).alias("average_selling_price"),
+        F.when(F.col("_costed_revenue") != 0, margin.cast("double")).alias("gross_margin"),
+        F.when(period_total != 0, F.col("revenue").cast("double") * 100 / period_total.cast("double")).alias("share"),
+        growth_pct(F.col("revenue"), prev_revenue).alias("revenue_growth"),
+    ]
+
+
+def sales_metrics_all_dimensions(
+    sales: DataFrame, products: DataFrame, categories: DataFrame, grain: str = "monthly",
+    dimensions: tuple[str, ...] = DIMENSIONS,
+) -> DataFrame:
+    """sales_metrics for several dimensions from one scan and one aggregation (grouping sets).
+
+    Each grouping set is (period_start, one dimension's key); `grouping()` tells which set a
+    row belongs to, so a null key of the data stays a key of its own. Share and growth
+    windows are partitioned by dimension as well.
+    """
+    rows = active_sales(sales).filter(F.col("sale_date").isNotNull())
+    prod = products.select(F.col("id").alias("product_id"), F.col("cost_price").alias("_cost"), "category_id")
+    cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("_category"))
+    rows = rows.join(prod, "product_id", "left").join(cats, "category_id", "left")
+    keys = {
+        "product": F.col("product_id").cast("string"),
+        "category": F.col("_category"),
+        "pharmacy": F.col("pharmacy_id").cast("string"),
+        "territory": norm_text("territory"),
+        "region": norm_text("region"),
+    }
+    key_cols = [f"_k_{d}" for d in dimensions]
+    has_cost = F.col("_cost").isNotNull()
+    keyed = rows.select(
+        bucket_start(F.col("sale_date"), grain).alias("period_start"),
+        *[keys[d].alias(f"_k_{d}") for d in dimensions],
+        "pharmacy_id", "final_amount", "quantity", "_cost",
+    )
+    sets = [["period_start", k] for k in key_cols]
+    agg = keyed.groupingSets(sets, "period_start", *key_cols).agg(
+        F.sum("final_amount").cast(MONEY_SUM).alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("pharmacy_id").alias("customers"),
+        F.sum(F.when(has_cost, F.col("final_amount"))).alias("_costed_revenue"),
+        F.sum(F.when(has_cost, F.col("_cost") * F.col("quantity"))).alias("_cost_total"),
+        *[F.grouping(k).alias(f"_g{i}") for i, k in enumerate(key_cols)],
+    )
+    dimension = F.lit(None).cast("string")
+    dim_key = F.lit(None).cast("string")
+    for i, d in reversed(list(enumerate(dimensions))):
+        dimension = F.when(F.col(f"_g{i}") == 0, F.lit(d)).otherwise(dimension)
+        dim_key = F.when(F.col(f"_g{i}") == 0, F.col(key_cols[i])).otherwise(dim_key)
+    labelled = agg.withColumn("dimension", dimension).withColumn("dim_key", dim_key)
+    return labelled.select("dimension", *_metric_columns(grain, ["dimension"]))

@@ -201,3 +201,9 @@ def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFram
 def forecast_product_demand(spark: SparkSession, location: str, cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Units forecast per product for the three months from the cutoff."""
     return estimates.forecast_product_demand(Tables(spark, location).sale_records, cutoff)
+
+
+def sales_metrics_all_dimensions(spark: SparkSession, location: str, grain: str = "monthly") -> DataFrame:
+    """Period metrics for product, category, pharmacy, territory and region from one aggregation."""
+    t = Tables(spark, location)
+    return metrics.sales_metrics_all_dimensions(t.sale_records, t.products, t.product_categories, grain)

@@ -12,9 +12,10 @@ import os
 import pytest
 
 from rxstar.functions.frames import with_positions
-from rxstar.operators import maintenance, performance
+from rxstar.operators import maintenance, metrics, performance
 from rxstar.plans import analytics, changes, ingestion, insights, reporting, upkeep, views
 from rxstar.sources.tables import Tables
+from tests.oracle import assert_same_rows
 
 READ_ONLY = [analytics, views, insights, ingestion]
 
@@ -168,3 +169,12 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_all_dimension_metrics_equal_the_single_dimension_ones(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    together = metrics.sales_metrics_all_dimensions(t.sale_records, t.products, t.product_categories, "quarterly")
+    for dimension in metrics.DIMENSIONS:
+        alone = metrics.sales_metrics(t.sale_records, t.products, t.product_categories, "quarterly", dimension).collect()
+        mine = together.filter(together.dimension == dimension).drop("dimension").collect()
+        assert_same_rows(mine, alone)
