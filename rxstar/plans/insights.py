@@ -18,10 +18,13 @@ def sales_metrics(spark: SparkSession, location: str, grain: str = "monthly", di
     return metrics.sales_metrics(t.sale_records, t.products, t.product_categories, grain, dimension)
 
 
-SALES_METRICS_SQL = """
-WITH s AS (SELECT s.*, p.cost_price AS cost FROM sale_records s LEFT JOIN products p ON p.id = s.product_id
+def _metrics_sql(key: str) -> str:
+    """DuckDB SQL of monthly metrics for one dimension key expression over `s`."""
+    return f"""
+WITH s AS (SELECT s.*, p.cost_price AS cost, c.name AS category_name FROM sale_records s
+           LEFT JOIN products p ON p.id = s.product_id LEFT JOIN product_categories c ON c.id = p.category_id
            WHERE s.is_active AND s.sale_date IS NOT NULL),
-a AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period_start, CAST(product_id AS VARCHAR) AS dim_key,
+a AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS period_start, {key} AS dim_key,
              CAST(SUM(final_amount) AS DECIMAL(20,2)) AS revenue, CAST(SUM(quantity) AS BIGINT) AS quantity,
              COUNT(*) AS orders, COUNT(DISTINCT pharmacy_id) AS customers,
              SUM(final_amount) FILTER (WHERE cost IS NOT NULL) AS cr, SUM(cost * quantity) FILTER (WHERE cost IS NOT NULL) AS ct
@@ -40,6 +43,18 @@ FROM b
 """
 
 
+# Key of each dimension in the DuckDB statements.
+_SQL_KEYS = {
+    "product": "CAST(product_id AS VARCHAR)",
+    "category": "category_name",
+    "pharmacy": "CAST(pharmacy_id AS VARCHAR)",
+    "territory": "lower(trim(territory))",
+    "region": "lower(trim(region))",
+}
+
+SALES_METRICS_SQL = _metrics_sql(_SQL_KEYS["product"])
+
+
 def market_share(spark: SparkSession, location: str) -> DataFrame:
     """Our share, rank and competitor count per month, category and region."""
     t = Tables(spark, location)
@@ -207,3 +222,8 @@ def sales_metrics_all_dimensions(spark: SparkSession, location: str, grain: str
     """Period metrics for product, category, pharmacy, territory and region from one aggregation."""
     t = Tables(spark, location)
     return metrics.sales_metrics_all_dimensions(t.sale_records, t.products, t.product_categories, grain)
+
+
+SALES_METRICS_ALL_DIMENSIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dimension, * FROM ({_metrics_sql(k)})" for d, k in _SQL_KEYS.items()
+)
