@@ -204,5 +204,6 @@ def job_output_path(spark: SparkSession, job: str, location: str) -> str:
     their own earlier output (appends stay idempotent, streams resume) and different inputs
     never mix.
     """
-    key = hashlib.sha1(f"{OUTPUT_LAYOUT}:{os.path.abspath(location)}".encode()).hexdigest()[:16]
+    where = location if "://" in location else os.path.abspath(location)
+    key = hashlib.sha1(f"{OUTPUT_LAYOUT}:{where}".encode()).hexdigest()[:16]
     return output_path(spark, job, key)
\ No newline at end of file
