@@ -1,6 +1,6 @@
 """Run one named job over the tables at a location and store its answer as Parquet.
 
-    spark-submit -m rxstar sales_by_period /data/pharma /data/answers/sales_by_period
+    python -m rxstar sales_by_period /data/pharma /data/answers/sales_by_period
     python -m rxstar --list
 
 Job names are the functions of the `rxstar.plans` modules; each takes (spark, location).
