@@ -11,9 +11,9 @@ from rxstar.streaming import logins as login_stream
 from rxstar.streaming.sources import stream_table
 
 
-def _run_ingest(spark: SparkSession, location: str, output: str | None, files_per_batch: int | None) -> str:
+def _run_ingest(spark: SparkSession, location: str, output: str | None, files_per_batch: int | None, job: str) -> str:
     t = Tables(spark, location)
-    out = output or job_output_path(spark, "stream_ingest_sales", location)
+    out = output or job_output_path(spark, job, location)
     submissions = stream_table(spark, location, "sale_submissions", files_per_batch)
     ingest_stream.run_ingest_stream(
         spark, submissions, t.products, t.pharmacies, t.sale_records, out, f"{out}/checkpoint"
@@ -27,13 +27,13 @@ def stream_ingest_sales(spark: SparkSession, location: str, output: str | None =
     The accepted sales (each seq once) and the quarantine are the ledger's accepted and
     rejected rows under `output`; the checkpoint there lets a stopped stream resume.
     """
-    out = _run_ingest(spark, location, output, files_per_batch)
+    out = _run_ingest(spark, location, output, files_per_batch, "stream_ingest_sales")
     return ingest_stream.ingest_stream_result(spark, out)
 
 
 def stream_daily_revenue(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Revenue and orders per sale day of the submissions the stream accepted, late ones included."""
-    out = _run_ingest(spark, location, output, files_per_batch)
+    out = _run_ingest(spark, location, output, files_per_batch, "stream_daily_revenue")
     return ingest_stream.daily_revenue(spark, out)
 
 
