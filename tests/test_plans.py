@@ -12,7 +12,7 @@ import os
 import pytest
 
 from rxstar.functions.frames import with_positions
-from rxstar.operators import maintenance, metrics, performance
+from rxstar.operators import maintenance, metrics, performance, sales_views
 from rxstar.plans import analytics, changes, ingestion, insights, reporting, upkeep, views
 from rxstar.sources.tables import Tables
 from tests.oracle import assert_same_rows
@@ -178,3 +178,12 @@ def test_all_dimension_metrics_equal_the_single_dimension_ones(spark, data_root)
         alone = metrics.sales_metrics(t.sale_records, t.products, t.product_categories, "quarterly", dimension).collect()
         mine = together.filter(together.dimension == dimension).drop("dimension").collect()
         assert_same_rows(mine, alone)
+
+
+def test_deep_pages_match_shallow_pages(spark, data_root, monkeypatch):
+    sales = Tables(spark, os.path.join(data_root, "sf0.01")).sale_records
+    filtered = sales_views.filter_sales(sales)
+    shallow = sales_views.paginate(filtered, sales_views.sales_listing_order(), 250, 100).first()
+    monkeypatch.setattr(sales_views, "DEEP_PAGE", 10)
+    deep = sales_views.paginate(filtered, sales_views.sales_listing_order(), 250, 100).first()
+    assert shallow == deep and len(deep.ids) == 100
