@@ -34,3 +34,14 @@ def test_outputs_are_keyed_by_input_location(spark):
     b = job_output_path(spark, "job", "/data/two")
     assert a != b and a == job_output_path(spark, "job", "/data/one")
     assert job_output_path(spark, "job", "s3a://bucket/data") != job_output_path(spark, "job", "s3a://bucket/other")
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch_dir, capsys):
+    from rxstar.__main__ import jobs, main
+
+    assert "sales_by_period" in jobs() and "apply_entity_requests" in jobs()
+    main(["--list"])
+    assert "monthly_revenue" in capsys.readouterr().out
+    target = os.path.join(scratch_dir, "answer")
+    main(["monthly_revenue", os.path.join(data_root, "sf0.001"), target])
+    assert spark.read.parquet(target).count() > 0
