@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 10_000
 QUERY_BLOCK = 8_192
 DEGREE = 24
-BUILD_BEAM = 40
-SEARCH_BEAM = 64
+BUILD_BEAM = 48
+SEARCH_BEAM = 128
 RELAXATION = 1.2
 BATCH = 512
 

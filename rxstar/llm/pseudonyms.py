@@ -22,7 +22,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "date": r"(?<![\d\-/])(?:\d{4}-\d{2}-\d{2})(?![\d\-/])",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
-    "phone": r"(?<![\d+])(?:\+?1[ .\-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .\-])[2-9]\d{2}[ .\-]\d{4}(?!\d)",
+    "phone": r"(?<![\d+])(?:(?:\+?1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]|[2-9]\d{2}[ .\-])\d{3}[ .\-]\d{4}(?!\d)",
     "card": r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-])",
 }
 ANY = "|".join(PATTERNS.values())
@@ -93,11 +93,10 @@ def pseudonym_card(value: Column, key: str) -> Column:
 
 
 def pseudonym_phone(value: Column, key: str) -> Column:
-    """North American numbers: area and exchange codes from 200 to 999."""
+    """North American numbers: ten digits after the country code, which stays."""
     digits = F.right(digits_of(value), F.lit(10))
-    part = lambda at, size: F.substring(digits, at, size).cast("bigint")
-    pair = permute(key, "phone", part(1, 3) - 200, (part(4, 3) - 200) * 10000 + part(7, 4), 800, 8_000_000)
-    number = F.transform(F.array(pair), lambda p: F.concat((p["l"] + 200).cast("string"), (p["r"] + 2_000_000).cast("string")))[0]
+    pair = permute(key, "phone", F.substring(digits, 1, 3), F.substring(digits, 4, 7), 1000, 10_000_000)
+    number = F.transform(F.array(pair), lambda p: F.concat(padded(p["l"], 3), padded(p["r"], 7)))[0]
     country = F.substring(digits_of(value), F.lit(1), F.length(digits_of(value)) - 10)
     return pour(F.concat(country, number), value)
 
