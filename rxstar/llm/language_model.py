@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 ORDER = 5
 START = b"\n" * (ORDER - 1)
-FLUSH_BYTES = 8_000_000
+FLUSH_BYTES = 2_000_000
 SHARD_ROWS = 4_000_000
+FILTER_BITS = 1 << 26
 TRUSTED_SHARE_KEPT = 0.995
 TOLERANCE = 1.1
 
@@ -59,6 +60,27 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     return raw.mapInArrow(count_ngrams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `ids`, without shuffling the texts of most others.
+
+    A bitmap of hashed ids, 8 MB whatever their number, drops most other rows where they are read;
+    the join then decides. It is an inner join on distinct ids, as Spark would move a semi-join
+    before the bitmap.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bitmap = (
+        ids.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("_bits"))
+    )
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    likely = (
+        docs.withColumn("_bucket", F.bitmap_bucket_number(spot)).withColumn("_bit", F.bitmap_bit_position(spot))
+        .join(F.broadcast(bitmap), "_bucket")
+        .filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+    )
+    return likely.select(docs.columns).join(ids.select("doc_id").distinct(), "doc_id")
+
+
 def suffix(gram: str, order: int) -> Column:
     """The last `order` bytes of a packed n-gram."""
     return F.col(gram).bitwiseAND(F.lit((1 << 8 * order) - 1))
@@ -176,7 +198,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     ids = trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
     seen = ngram_counts(docs).checkpoint()
-    trusted = ngram_counts(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")).checkpoint()
+    trusted = ngram_counts(rows_of(docs.select("doc_id", "text"), ids)).checkpoint()
     scored = score_documents(docs, gram_scores(trusted, seen).checkpoint()).checkpoint()
     limit = (F.percentile_approx("perplexity", F.lit(TRUSTED_SHARE_KEPT), F.lit(10000)) * TOLERANCE).alias("limit")
     known = scored.join(ids, "doc_id", "left_semi").filter("perplexity is not null")
