@@ -153,7 +153,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, first: pa.Array, count: pa.Array) -> pa.Array:
-        return pa.array([cut_words(t.as_py(), a.as_py(), n.as_py()) for t, a, n in zip(texts, first, count)], type=pa.string())
+        cuts = [cut_words(t.as_py(), a.as_py(), n.as_py()) if t.is_valid else None for t, a, n in zip(texts, first, count)]
+        return pa.array(cuts, type=pa.string())
 
     placed, pieces = plan_mix(docs)
     keys = placed.withColumn("_id", F.coalesce("doc_id", F.lit(0))).select(
@@ -164,8 +165,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     )
     texts = docs.withColumn("_row_hash", row_hash(docs)).withColumn("_id", F.coalesce("doc_id", F.lit(0)))
     mixed = texts.dropDuplicates(["_id", "_row_hash"]).join(chosen, ["_id", "_row_hash"])
-    whole = mixed.filter("_words = _size")
-    parts = mixed.filter("_words < _size").withColumn("text", cut("text", "_first", "_words"))
+    # Only texts that are cut go to Python; the others are null there and stay as they are.
+    part = F.when(F.col("_words") < F.col("_size"), F.col("text"))
+    mixed = mixed.withColumn("_part", cut(part, "_first", "_words"))
     if "n_chars" in docs.columns:
-        parts = parts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.unionByName(parts).select(docs.columns)
+        length = F.length("_part").cast(docs.schema["n_chars"].dataType)
+        mixed = mixed.withColumn("n_chars", F.when(F.col("_part").isNull(), F.col("n_chars")).otherwise(length))
+    return mixed.withColumn("text", F.coalesce("_part", "text")).select(docs.columns)

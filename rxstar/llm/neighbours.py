@@ -89,7 +89,8 @@ def grow_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
     graph = np.full((count, 2 * DEGREE), -1, dtype=np.int32)
     for k in range(1, 5):
         graph[order, k - 1] = np.roll(order, k * k)
-    for at in range(0, count, BATCH):
+    # Vectors of one batch do not see each other, so a second round lets them meet.
+    for at in [*range(0, count, BATCH)] * 2:
         points = order[at : at + BATCH]
         nodes, _ = beam_search(vectors, graph, vectors[points], start, BUILD_BEAM)
         chosen = prune(vectors, points, np.concatenate([nodes, graph[points]], axis=1))
@@ -100,8 +101,8 @@ def grow_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
 
 def add_back(vectors: np.ndarray, graph: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
     """Add an edge back to the source for every (source, target); lists that overflow are pruned."""
-    real = targets >= 0
-    sources, targets = sources[real], targets[real]
+    new = (targets >= 0) & (graph[targets] != sources[:, None]).all(axis=1)
+    sources, targets = sources[new], targets[new]
     order = np.argsort(targets, kind="stable")
     sources, targets = sources[order], targets[order]
     nodes, first, counts = np.unique(targets, return_index=True, return_counts=True)
@@ -154,7 +155,7 @@ def search_shard(count: int):
         for at in range(0, len(queries), BATCH):
             nodes, _ = beam_search(small, graph, small_queries[at : at + BATCH], start, SEARCH_BEAM)
             for query_id, query, found in zip(asked["query_id"].to_pylist()[at : at + BATCH], queries[at : at + BATCH], nodes):
-                near = found[found >= 0][: 4 * count]
+                near = np.array(list(dict.fromkeys(found[found >= 0].tolist()))[: 4 * count])
                 scores = (vectors[near] * query).sum(axis=1) / (np.linalg.norm(vectors[near], axis=1) * np.linalg.norm(query))
                 hits = [(-s, i) for s, node in zip(scores.tolist(), near) for i in ids[node] if i != query_id]
                 rows += [(query_id, i, -s) for s, i in sorted(hits)[:count]]
