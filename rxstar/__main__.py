@@ -9,6 +9,7 @@ Job names are the functions of the `rxstar.plans` modules; each takes (spark, lo
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("location", nargs="?", help="folder holding one <table>.parquet per table")
     parser.add_argument("output", nargs="?", help="where to write the answer (Parquet, replaced)")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="the date that a dashboard or trend job looks back from, as yyyy-mm-dd")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -43,8 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.location or not args.output:
         parser.error("give a known job, a location and an output folder")
+    if args.as_of and "as_of" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} takes no date")
     spark = SparkSession.builder.appName(f"rxstar-{args.job}").getOrCreate()
-    available[args.job](spark, args.location).write.mode("overwrite").parquet(args.output)
+    options = {"as_of": args.as_of} if args.as_of else {}
+    available[args.job](spark, args.location, **options).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

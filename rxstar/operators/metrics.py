@@ -163,11 +163,14 @@ def pharmacy_performance(pharmacies: DataFrame, sales: DataFrame, as_of: dt.date
 
 
 def refresh_pharmacies(pharmacies: DataFrame, performance: DataFrame) -> DataFrame:
-    """The pharmacies table with its three sales-derived columns replaced by fresh values."""
+    """The pharmacies table with its three sales-derived columns replaced by fresh values.
+
+    A value too large for its column becomes null instead of failing the whole table.
+    """
     fresh = performance.select(
         F.col("pharmacy_id").alias("id"),
-        F.col("annual_volume").cast("decimal(12,2)").alias("_annual_volume"),
-        F.col("average_order_value").cast("decimal(10,2)").alias("_average_order_value"),
+        F.col("annual_volume").try_cast("decimal(12,2)").alias("_annual_volume"),
+        F.col("average_order_value").try_cast("decimal(10,2)").alias("_average_order_value"),
         F.col("last_order_date").alias("_last_order_date"),
     )
     cols = [
@@ -234,7 +237,7 @@ def _metric_columns(grain: str, partition: list[str]) -> list[Column]:
     prev_revenue = F.when(
         F.lag("period_start").over(prev) == previous_bucket(F.col("period_start"), grain), F.lag("revenue").over(prev)
     )
-    margin = (F.col("_costed_revenue") - F.col("_cost_total")) * F.lit(100) / F.col("_costed_revenue")
+    margin = (F.col("_costed_revenue") - F.col("_cost_total")).cast("double") * 100 / F.col("_costed_revenue").cast("double")
     return [
         "period_start",
         "dim_key",
@@ -244,7 +247,7 @@ def _metric_columns(grain: str, partition: list[str]) -> list[Column]:
         "customers",
         (F.col("revenue").cast("double") / F.col("orders")).alias("average_order_value"),
         F.when(F.col("quantity") != 0, F.col("revenue").cast("double") / F.col("quantity")).alias("average_selling_price"),
-        F.when(F.col("_costed_revenue") != 0, margin.cast("double")).alias("gross_margin"),
+        F.when(F.col("_costed_revenue") != 0, margin).alias("gross_margin"),
         F.when(period_total != 0, F.col("revenue").cast("double") * 100 / period_total.cast("double")).alias("share"),
         growth_pct(F.col("revenue"), prev_revenue).alias("revenue_growth"),
     ]

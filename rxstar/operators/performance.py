@@ -84,7 +84,7 @@ def latest_period_growth(periods: DataFrame, compare_previous: bool = True) -> D
     growth = growth_pct(F.col("revenue"), F.col("prev_revenue"))
     ranked = periods.select("period_start", "revenue", prev.alias("prev_revenue")).withColumn("growth", growth)
     out = ranked.agg(
-        zero_sum(F.sum("revenue")).alias("total_revenue"),
+        zero_sum(F.sum("revenue")).cast("decimal(20,2)").alias("total_revenue"),
         F.max_by("growth", "period_start").alias("growth_rate"),
     )
     if not compare_previous:

@@ -25,10 +25,10 @@ def sales_in_range(spark: SparkSession, location: str, start=None, end=None, inc
 SALES_IN_RANGE_SQL = "SELECT id, sale_date FROM sale_records WHERE is_active"
 
 
-def sales_by_period(spark: SparkSession, location: str, period: str = "monthly", start=None, end=None) -> DataFrame:
+def sales_by_period(spark: SparkSession, location: str, period: str = "monthly", start=None, end=None, as_of: dt.date = AS_OF) -> DataFrame:
     """Revenue, units, orders and average order value per bucket of a range."""
     t = Tables(spark, location)
-    return performance.sales_by_period(t.sale_records, period, start, end, AS_OF)
+    return performance.sales_by_period(t.sale_records, period, start, end, as_of)
 
 
 SALES_BY_PERIOD_SQL = """
@@ -44,10 +44,10 @@ GROUP BY 1
 
 
 def latest_period_growth(
-    spark: SparkSession, location: str, period: str = "monthly", start=None, end=None, compare_previous: bool = True
+    spark: SparkSession, location: str, period: str = "monthly", start=None, end=None, compare_previous: bool = True, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """Total revenue of a range and growth between its last two non-empty buckets."""
-    periods = sales_by_period(spark, location, period, start, end)
+    periods = sales_by_period(spark, location, period, start, end, as_of)
     return performance.latest_period_growth(periods, compare_previous)
 
 
@@ -60,10 +60,10 @@ SELECT CAST(COALESCE((SELECT SUM(revenue) FROM b), 0) AS DECIMAL(20,2)) AS total
 """
 
 
-def top_products(spark: SparkSession, location: str, start=None, end=None, k: int = 5) -> DataFrame:
+def top_products(spark: SparkSession, location: str, start=None, end=None, k: int = 5, as_of: dt.date = AS_OF) -> DataFrame:
     """The k products with most revenue in a range (monthly default range)."""
     t = Tables(spark, location)
-    start, end = performance.resolve_range("monthly", start, end, AS_OF)
+    start, end = performance.resolve_range("monthly", start, end, as_of)
     return performance.top_products(t.sale_records, t.products, start, end, k)
 
 
@@ -80,10 +80,10 @@ ORDER BY a.revenue DESC, a.product_id LIMIT 5
 """
 
 
-def top_pharmacies(spark: SparkSession, location: str, start=None, end=None, k: int = 5) -> DataFrame:
+def top_pharmacies(spark: SparkSession, location: str, start=None, end=None, k: int = 5, as_of: dt.date = AS_OF) -> DataFrame:
     """The k pharmacies with most revenue in a range (monthly default range)."""
     t = Tables(spark, location)
-    start, end = performance.resolve_range("monthly", start, end, AS_OF)
+    start, end = performance.resolve_range("monthly", start, end, as_of)
     return performance.top_pharmacies(t.sale_records, t.pharmacies, start, end, k)
 
 
@@ -101,12 +101,12 @@ ORDER BY a.revenue DESC, a.pharmacy_id LIMIT 5
 
 
 def sales_performance(
-    spark: SparkSession, location: str, period: str = "monthly", start=None, end=None, compare_previous: bool = True
+    spark: SparkSession, location: str, period: str = "monthly", start=None, end=None, compare_previous: bool = True, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """Periods, total, growth, and top five products and pharmacies of one range, as one row."""
     t = Tables(spark, location)
     return composite.sales_performance(
-        t.sale_records, t.products, t.pharmacies, period, start, end, compare_previous, AS_OF
+        t.sale_records, t.products, t.pharmacies, period, start, end, compare_previous, as_of
     )
 
 
@@ -124,12 +124,12 @@ FROM g
 
 
 def sales_summary(
-    spark: SparkSession, location: str, viewer_id: int | None = None, viewer_role: str = "admin", start=None, end=None
+    spark: SparkSession, location: str, viewer_id: int | None = None, viewer_role: str = "admin", start=None, end=None, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """Headline totals of the sales a viewer may see, with best sellers by name."""
     t = Tables(spark, location)
     return performance.sales_summary(
-        t.sale_records, t.products, t.pharmacies, viewer_id, viewer_role, start, end, AS_OF
+        t.sale_records, t.products, t.pharmacies, viewer_id, viewer_role, start, end, as_of
     )
 
 
@@ -169,12 +169,12 @@ GROUP BY p.name ORDER BY revenue DESC, p.name LIMIT 1
 
 def category_revenue(
     spark: SparkSession, location: str, start=None, end=None, category: str | None = None,
-    region: str | None = None, assumed_share: float = 0.4,
+    region: str | None = None, assumed_share: float = 0.4, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """Revenue and orders per category in a window, with an assumed market size."""
     t = Tables(spark, location)
     return performance.category_revenue(
-        t.sale_records, t.products, t.product_categories, start, end, category, region, assumed_share, AS_OF
+        t.sale_records, t.products, t.product_categories, start, end, category, region, assumed_share, as_of
     )
 
 
@@ -187,9 +187,9 @@ GROUP BY c.name
 """
 
 
-def period_comparison(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
+def period_comparison(spark: SparkSession, location: str, days: int = 30, as_of: dt.date = AS_OF) -> DataFrame:
     """Revenue and orders of the last `days` days against the `days` before."""
-    return dashboard.period_comparison(Tables(spark, location).sale_records, AS_OF, days)
+    return dashboard.period_comparison(Tables(spark, location).sale_records, as_of, days)
 
 
 PERIOD_COMPARISON_SQL = """
@@ -211,9 +211,9 @@ FROM t
 """
 
 
-def sales_alerts(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
+def sales_alerts(spark: SparkSession, location: str, days: int = 30, as_of: dt.date = AS_OF) -> DataFrame:
     """Alerts on revenue or order volume that dropped against the previous period."""
-    return dashboard.sales_alerts(period_comparison(spark, location, days))
+    return dashboard.sales_alerts(period_comparison(spark, location, days, as_of))
 
 
 SALES_ALERTS_SQL = f"""
@@ -226,9 +226,9 @@ FROM c WHERE current_orders < 0.8 * previous_orders
 """
 
 
-def monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
-    """Revenue per yyyy-MM from 180 days before AS_OF onwards."""
-    return dashboard.monthly_revenue(Tables(spark, location).sale_records, AS_OF)
+def monthly_revenue(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Revenue per yyyy-MM from 180 days before as_of onwards."""
+    return dashboard.monthly_revenue(Tables(spark, location).sale_records, as_of)
 
 
 MONTHLY_REVENUE_SQL = """
@@ -237,10 +237,10 @@ FROM sale_records WHERE is_active AND sale_date >= TIMESTAMP '2025-01-01' GROUP
 """
 
 
-def dashboard_top_products(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
-    """Top five products by revenue since `days` before AS_OF, with no upper bound."""
+def dashboard_top_products(spark: SparkSession, location: str, days: int = 30, as_of: dt.date = AS_OF) -> DataFrame:
+    """Top five products by revenue since `days` before as_of, with no upper bound."""
     t = Tables(spark, location)
-    return dashboard.dashboard_top_products(t.sale_records, t.products, AS_OF, days)
+    return dashboard.dashboard_top_products(t.sale_records, t.products, as_of, days)
 
 
 DASHBOARD_TOP_PRODUCTS_SQL = """
@@ -277,16 +277,16 @@ SELECT (SELECT COUNT(*) FILTER (WHERE is_active) FROM pharmacies) AS active_phar
 """
 
 
-def dashboard_summary(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
+def dashboard_summary(spark: SparkSession, location: str, days: int = 30, as_of: dt.date = AS_OF) -> DataFrame:
     """The whole dashboard answer as one row."""
     t = Tables(spark, location)
-    return composite.dashboard_summary(t.sale_records, t.products, t.pharmacies, AS_OF, days)
+    return composite.dashboard_summary(t.sale_records, t.products, t.pharmacies, as_of, days)
 
 
-def month_over_month_units(spark: SparkSession, location: str) -> DataFrame:
+def month_over_month_units(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Units this month against last month, all-time units, product counts and quotas in force."""
     t = Tables(spark, location)
-    return dashboard.month_over_month_units(t.sale_records, t.products, t.product_quotas, AS_OF)
+    return dashboard.month_over_month_units(t.sale_records, t.products, t.product_quotas, as_of)
 
 
 MONTH_OVER_MONTH_UNITS_SQL = """
@@ -305,9 +305,9 @@ FROM u
 """
 
 
-def units_evolution(spark: SparkSession, location: str, grain: str = "month") -> DataFrame:
-    """Units in each of the last six months (or thirty days) to AS_OF, zero-filled."""
-    return dashboard.units_evolution(Tables(spark, location).sale_records, AS_OF, grain)
+def units_evolution(spark: SparkSession, location: str, grain: str = "month", as_of: dt.date = AS_OF) -> DataFrame:
+    """Units in each of the last six months (or thirty days) to as_of, zero-filled."""
+    return dashboard.units_evolution(Tables(spark, location).sale_records, as_of, grain)
 
 
 UNITS_EVOLUTION_SQL = """
@@ -370,9 +370,9 @@ FROM sale_records WHERE is_active
 """
 
 
-def resample_sales(spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly") -> DataFrame:
-    """Gap-free series of a metric per bucket over the look-back window to AS_OF."""
-    return trends.resample_sales(Tables(spark, location).sale_records, metric, period, AS_OF)
+def resample_sales(spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", as_of: dt.date = AS_OF) -> DataFrame:
+    """Gap-free series of a metric per bucket over the look-back window to as_of."""
+    return trends.resample_sales(Tables(spark, location).sale_records, metric, period, as_of)
 
 
 RESAMPLE_SALES_SQL = """
@@ -383,9 +383,9 @@ SELECT s.b AS bucket_start, CAST(COALESCE(a.v, 0) AS DECIMAL(20,2)) AS value FRO
 """
 
 
-def trend_summary(spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly") -> DataFrame:
+def trend_summary(spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", as_of: dt.date = AS_OF) -> DataFrame:
     """Direction and strength of the resampled series from its endpoint slope."""
-    return trends.trend_summary(resample_sales(spark, location, metric, period)).select(
+    return trends.trend_summary(resample_sales(spark, location, metric, period, as_of)).select(
         "n", "slope", "direction", "strength"
     )
 
@@ -403,10 +403,10 @@ FROM k
 
 
 def trend_forecast(
-    spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", periods: int = 3
+    spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", periods: int = 3, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """The resampled series extended `periods` buckets along its endpoint slope."""
-    return trends.trend_forecast(resample_sales(spark, location, metric, period), periods)
+    return trends.trend_forecast(resample_sales(spark, location, metric, period, as_of), periods)
 
 
 TREND_FORECAST_SQL = f"""
@@ -419,15 +419,15 @@ FROM k, range(1, 4) r(i) WHERE k.n > 0
 
 
 def sales_trend_analysis(
-    spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", periods: int = 3
+    spark: SparkSession, location: str, metric: str = "revenue", period: str = "monthly", periods: int = 3, as_of: dt.date = AS_OF
 ) -> DataFrame:
     """Name, direction, strength, seasonal flag and forecast of one metric's trend."""
-    return trends.sales_trend_analysis(resample_sales(spark, location, metric, period), metric, period, periods)
+    return trends.sales_trend_analysis(resample_sales(spark, location, metric, period, as_of), metric, period, periods)
 
 
-def product_trends(spark: SparkSession, location: str) -> DataFrame:
+def product_trends(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Endpoint-slope trend and forecast of every product's monthly revenue over the trailing year."""
-    return trends.product_trends(Tables(spark, location).sale_records, AS_OF)
+    return trends.product_trends(Tables(spark, location).sale_records, as_of)
 
 
 PRODUCT_TRENDS_SQL = """

@@ -89,14 +89,14 @@ FROM x LEFT JOIN x p ON p.category = x.category AND p.region IS NOT DISTINCT FRO
 """
 
 
-def pharmacy_performance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def pharmacy_performance(spark: SparkSession, location: str, output: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """Refresh each pharmacy's trailing-year volume, average order value and last order date.
 
     Writes the refreshed pharmacies table to `output` (by default under the shared
     checkpoint folder) and answers from what was written.
     """
     t = Tables(spark, location)
-    perf = metrics.pharmacy_performance(t.pharmacies, t.sale_records, AS_OF)
+    perf = metrics.pharmacy_performance(t.pharmacies, t.sale_records, as_of)
     out = output or job_output_path(spark, "pharmacy_performance", location)
     write_table(perf, f"{out}/performance")
     written = spark.read.parquet(f"{out}/performance")

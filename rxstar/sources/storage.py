@@ -11,7 +11,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -63,7 +63,7 @@ class SaleIngestStream:
             F.greatest(F.col("_stored_max"), F.col("_accepted_max")).alias("_max_id"),
         )
         evaluated = ingest.evaluate_submissions(fresh, self.products, self.pharmacies, taken)
-        numbered = ingest.number_accepted(evaluated, base)
+        numbered = ingest.settle_numbers(evaluated, base)
         rows = numbered.withColumn("_new_id", F.when(F.col("accepted"), F.col("_max_id") + F.col("_rank")))
         write_table(rows.select(*LEDGER_COLUMNS), f"{self.ledger}/batch={batch_id}")
         # The batch's contribution to revenue per sale day, kept beside the ledger so the
@@ -96,8 +96,8 @@ def ingest_stream_result(spark: SparkSession, out: str) -> DataFrame:
 def appended_sales(spark: SparkSession, out: str) -> DataFrame:
     """Accepted submissions as sales rows, each seq exactly once."""
     ledger = spark.read.parquet(f"{out}/ledger").filter("accepted")
-    return ledger.select(F.col("_new_id").alias("id"), *ingest.INGEST_COLUMNS, "seq", F.col("received_at").alias("created_at"),
-                         F.lit(True).alias("is_active"))
+    # A ledger row's id is already final: its own id serves as the largest one, with rank 0 after it.
+    return ingest.accepted_sales(ledger.withColumns({"_max_id": F.col("_new_id"), "_rank": F.lit(0).cast("bigint")}))
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:

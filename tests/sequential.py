@@ -203,8 +203,6 @@ def pharmacy_reasons(b, creating=True):
     pt, ct = b.get("pharmacy_type"), b.get("customer_type")
     if (pt is not None and pt not in PHARMACY_TYPES) or (ct is not None and ct not in CUSTOMER_TYPES):
         rs.add("type_invalid")
-    if not creating and b.get("code") is not None and bad_text(b["code"], 1, 50):
-        rs.add("code_invalid")
     return rs
 
 
@@ -242,8 +240,18 @@ def replay(requests, tables):
             if r["code"] is not None:
                 codes[e].setdefault(r["code"], set()).add(r["id"])
     cat_names = {r["name"] for r in tables["product_categories"]}
-    emails = {r["email"] for r in tables["users"]}
-    usernames = {r["username"] for r in tables["users"]}
+    emails, usernames = {}, {}
+    for r in tables["users"]:
+        emails.setdefault(r["email"], set()).add(r["id"])
+        usernames.setdefault(r["username"], set()).add(r["id"])
+
+    def give(values, value, row):
+        """The row holds this value from now on, and no other."""
+        for holders in values.values():
+            holders.discard(row)
+        if is_text(value):
+            values.setdefault(value, set()).add(row)
+
     out = {}
     for r in sorted(requests, key=lambda r: r["request_id"]):
         e, act, target = r["entity"], r["action"], r["target_id"]
@@ -270,9 +278,9 @@ def replay(requests, tables):
                     rs.add("code_taken")
             elif e == "user":
                 rs = user_reasons(b)
-                if is_text(b.get("email")) and b["email"] in emails:
+                if is_text(b.get("email")) and emails.get(b["email"]):
                     rs.add("email_taken")
-                if is_text(b.get("username")) and b["username"] in usernames:
+                if is_text(b.get("username")) and usernames.get(b["username"]):
                     rs.add("username_taken")
             if not rs:
                 next_id[e] += 1
@@ -282,8 +290,8 @@ def replay(requests, tables):
                 if e in codes and is_text(b.get("code")):
                     codes[e].setdefault(b["code"], set()).add(next_id[e])
                 if e == "user":
-                    emails.add(b["email"])
-                    usernames.add(b["username"])
+                    give(emails, b["email"], next_id[e])
+                    give(usernames, b["username"], next_id[e])
         elif act == "update":
             own = e == "user" and r["requested_by"] == target
             if e not in ("product", "pharmacy", "user"):
@@ -304,13 +312,15 @@ def replay(requests, tables):
                     if c is not None and any(h != target for h in codes[e].get(c, set())):
                         rs.add("code_conflict")
             if not rs:
-                if e in codes and is_text(b.get("code")):
-                    codes[e].setdefault(b["code"], set()).add(target)
+                if e in codes and "code" in b:
+                    give(codes[e], b["code"], target)
                 if e == "user":
                     if is_text(b.get("email")):
-                        emails.add(b["email"])
+                        give(emails, b["email"], target)
                     if is_text(b.get("username")):
-                        usernames.add(b["username"])
+                        give(usernames, b["username"], target)
+                if b.get("is_active") is False:
+                    rows[e][target] = False
         elif act == "delete":
             if e == "category":
                 rs = {"unsupported"}

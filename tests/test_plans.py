@@ -12,9 +12,10 @@ import os
 import pytest
 
 from rxstar.functions.frames import with_positions
-from rxstar.operators import maintenance, metrics, performance, sales_views
+from rxstar.operators import ingest, maintenance, metrics, performance, sales_views
 from rxstar.plans import analytics, changes, ingestion, insights, reporting, upkeep, views
 from rxstar.sources.tables import Tables
+from tests.frames import d, table
 from tests.oracle import assert_same_rows
 
 READ_ONLY = [analytics, views, insights, ingestion]
@@ -114,11 +115,22 @@ def test_report_csv_round_trip(spark, data_root, scratch_dir):
             continue
         back = spark.read.option("header", True).csv(row.file_path)
         assert back.count() == outcome[row.id].total_records == row.total_records
-        assert row.file_size == sum(
-            os.path.getsize(os.path.join(row.file_path, f)) for f in os.listdir(row.file_path) if f.endswith(".csv")
-        ) - (len([f for f in os.listdir(row.file_path) if f.endswith(".csv")]) - 1) * len(
-            open(os.path.join(row.file_path, sorted(f for f in os.listdir(row.file_path) if f.endswith(".csv"))[0]), "rb").readline()
-        )
+        parts = [f for f in os.listdir(row.file_path) if f.startswith("part-")]
+        assert row.file_size == sum(os.path.getsize(os.path.join(row.file_path, f)) for f in parts) > 0
+
+
+def test_a_report_without_rows_has_a_file_with_its_header(spark, scratch_dir):
+    # Made-up manifest: one report over a year without sales.
+    tables = {name: [] for name in ("sale_records", "products", "pharmacies")}
+    tables["report_generations"] = [{"id": 6, "report_type": "annual_report", "format_type": "csv", "status": "pending",
+                                     "date_range_start": dt.date(1999, 1, 1), "date_range_end": dt.date(1999, 12, 31)}]
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    outcome = reporting.generate_reports(spark, f"{scratch_dir}/in", output=f"{scratch_dir}/out").collect()
+    assert [tuple(r) for r in outcome] == [(6, "completed", 0, None)]
+    row = spark.read.parquet(f"{scratch_dir}/out/report_generations").first()
+    lines = [r.value for r in spark.read.text(row.file_path).collect()]
+    assert len(lines) == 1 and "," in lines[0] and row.file_size == len(lines[0]) + 1
 
 
 def test_update_jobs_write_new_versions(spark, data_root, scratch_dir):
@@ -180,10 +192,35 @@ def test_all_dimension_metrics_equal_the_single_dimension_ones(spark, data_root)
         assert_same_rows(mine, alone)
 
 
-def test_deep_pages_match_shallow_pages(spark, data_root, monkeypatch):
+def test_pages_cut_the_listing_at_their_position(spark, data_root):
     sales = Tables(spark, os.path.join(data_root, "sf0.01")).sale_records
     filtered = sales_views.filter_sales(sales)
-    shallow = sales_views.paginate(filtered, sales_views.sales_listing_order(), 250, 100).first()
-    monkeypatch.setattr(sales_views, "DEEP_PAGE", 10)
-    deep = sales_views.paginate(filtered, sales_views.sales_listing_order(), 250, 100).first()
-    assert shallow == deep and len(deep.ids) == 100
+    rows = filtered.select("id", "created_at").collect()
+    newest = sorted(rows, key=lambda r: r.id)
+    newest.sort(key=lambda r: r.created_at, reverse=True)
+    for skip in (0, 250, len(rows) - 5):
+        page = sales_views.paginate(filtered, sales_views.sales_listing_order(), skip, 100).first()
+        assert page.ids == [r.id for r in newest[skip : skip + 100]] and page.total == len(rows)
+
+
+def test_jobs_look_back_from_a_given_date(spark, data_root):
+    location = os.path.join(data_root, "sf0.01")
+    sales = Tables(spark, location).sale_records
+    for as_of in (dt.date(2024, 3, 31), dt.date(2025, 1, 31)):
+        row = analytics.period_comparison(spark, location, as_of=as_of).first()
+        recent = sales.filter("is_active").filter(f"sale_date >= date'{as_of}' - interval 30 days and sale_date <= date'{as_of}'")
+        assert row.current_orders == recent.count() > 0
+
+
+def test_an_order_number_generated_earlier_is_taken(spark):
+    # Made-up submissions: the second sends the number generated for the first, the fourth the one
+    # that the third gets once the second is rejected.
+    t0 = dt.datetime(2025, 1, 1)
+    base = {"submitted_by": 1, "product_id": 5, "pharmacy_id": 7, "quantity": 1, "unit_price": d("2.00"), "received_at": t0}
+    numbers = [None, "ORD-20250101-000001", None, "ORD-20250101-000002", "ORD-20250101-000009"]
+    submissions = table(spark, "sale_submissions", [dict(base, seq=k + 1, order_number=n) for k, n in enumerate(numbers)])
+    result, _, _ = ingest.ingest_sale_submissions(
+        submissions, table(spark, "products", [{"id": 5}]), table(spark, "pharmacies", [{"id": 7}]), table(spark, "sale_records", [])
+    )
+    got = [(r.accepted, r.order_number) for r in result.orderBy("seq").collect()]
+    assert got == [(True, "ORD-20250101-000001"), (False, None), (True, "ORD-20250101-000002"), (False, None), (True, "ORD-20250101-000009")]
