@@ -165,3 +165,39 @@ def text_search_pharmacies(pharmacies: DataFrame, term: str | None) -> DataFrame
     """Pharmacies whose name, first address line or city contain `term` literally, ignoring case."""
     rows = pharmacies if not term else pharmacies.filter(contains_literal_any(["name", "address_line1", "city"], term))
     return rows.select("id", "name", "city")
+
+
+# How each entity is looked up by id: its table, the label of a row, and whether a row must be active.
+LOOKUPS = {
+    "sale": ("sale_records", "order_number", True),
+    "product": ("products", "name", True),
+    "pharmacy": ("pharmacies", "name", True),
+    "user": ("users", "username", False),
+    "report": ("report_generations", "report_name", False),
+}
+
+
+def rows_by_id(keys: DataFrame, entity: str, table: DataFrame, viewer_id: int | None = None, viewer_role: str = "admin") -> DataFrame:
+    """The full stored rows of one entity that `keys` (entity, id) names and the viewer may see.
+
+    A sales rep sees only own sales, and only an admin sees reports of others. The semi-join
+    filters a large table in place.
+    """
+    if LOOKUPS[entity][2]:
+        table = table.filter("is_active")
+    if entity == "sale" and viewer_role == "sales_rep":
+        table = table.filter(F.col("sales_rep_id") == F.lit(viewer_id))
+    if entity == "report" and viewer_role != "admin":
+        table = table.filter(F.col("generated_by_user_id") == F.lit(viewer_id))
+    return table.join(keys.filter(F.col("entity") == entity).select("id").distinct(), "id", "left_semi").select(table.columns)
+
+
+def lookup_by_id(keys: DataFrame, hits: dict[str, DataFrame]) -> DataFrame:
+    """Each distinct (entity, id) of `keys` with whether it was found and the row's label."""
+    labels = None
+    for entity, rows in hits.items():
+        own = rows.select(F.lit(entity).alias("entity"), "id", F.col(LOOKUPS[entity][1]).alias("label"))
+        labels = own if labels is None else labels.unionByName(own)
+    labels = labels.groupBy("entity", "id").agg(F.max("label").alias("label"), F.lit(True).alias("_hit"))
+    wanted = keys.filter(F.col("entity").isin(*LOOKUPS) & F.col("id").isNotNull()).select("entity", "id").distinct()
+    return wanted.join(labels, ["entity", "id"], "left").select("entity", "id", F.col("_hit").isNotNull().alias("found"), "label")

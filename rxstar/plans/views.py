@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxstar.operators import catalog, reports, sales_views
-from rxstar.sources.tables import Tables, job_output_path, write_table
+from rxstar.sources.tables import Tables, job_output_path, schema_of, write_table
 
 
 def search_products(spark: SparkSession, location: str, search: str | None = None, category_id: int | None = None,
@@ -311,3 +312,35 @@ TEXT_SEARCH_PHARMACIES_SQL = """
 SELECT id, name, city FROM pharmacies
 WHERE contains(lower(name), 'central') OR contains(lower(address_line1), 'central') OR contains(lower(city), 'central')
 """
+
+
+def lookup_by_id(spark: SparkSession, location: str, keys: DataFrame | None = None, viewer_id: int | None = None,
+                 viewer_role: str = "admin", output: str | None = None) -> DataFrame:
+    """Look up sales, products, pharmacies, users and reports by id; the rows found are stored in full.
+
+    `keys` holds entity and id; by default the targets of all entity requests and sale patches.
+    """
+    t = Tables(spark, location)
+    out = output or job_output_path(spark, "lookup_by_id", location)
+    if keys is None:
+        keys = t.entity_requests.select("entity", F.col("target_id").alias("id")).unionByName(
+            t.sale_patches.select(F.lit("sale").alias("entity"), F.col("sale_id").alias("id"))
+        )
+    hits = {}
+    for entity, (name, _, _) in catalog.LOOKUPS.items():
+        write_table(catalog.rows_by_id(keys, entity, getattr(t, name), viewer_id, viewer_role), f"{out}/{name}")
+        hits[entity] = spark.read.schema(schema_of(name)).parquet(f"{out}/{name}")
+    return catalog.lookup_by_id(keys, hits)
+
+
+LOOKUP_BY_ID_SQL = """
+WITH k AS (SELECT entity, target_id AS id FROM entity_requests UNION SELECT 'sale', sale_id FROM sale_patches),
+h AS (SELECT 'sale' AS entity, id, order_number AS label FROM sale_records WHERE is_active
+      UNION ALL SELECT 'product', id, name FROM products WHERE is_active
+      UNION ALL SELECT 'pharmacy', id, name FROM pharmacies WHERE is_active
+      UNION ALL SELECT 'user', id, username FROM users
+      UNION ALL SELECT 'report', id, report_name FROM report_generations)
+SELECT k.entity, k.id, h.id IS NOT NULL AS found, h.label
+FROM k LEFT JOIN h ON h.entity = k.entity AND h.id = k.id
+WHERE k.id IS NOT NULL AND k.entity IN ('sale', 'product', 'pharmacy', 'user', 'report')
+"""
