@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
-FLUSH_CHARS = 4_000_000
+FLUSH_NGRAMS = 8_000_000
 UNDETERMINED = "und"
 
 
@@ -49,22 +49,21 @@ def ranked_ngrams(text: str) -> np.ndarray:
 def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (lang, text) into (lang, ngram, n), summed over stretches of text before they are shuffled."""
     waiting: dict[str, list[np.ndarray]] = defaultdict(list)
-    size: dict[str, int] = defaultdict(int)
+    size = 0
 
     def flush(lang: str) -> pa.RecordBatch:
         codes, counts = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
-        size[lang] = 0
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(codes)), pa.array(codes), pa.array(counts)], ["lang", "ngram", "n"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             codes = ngram_codes(letters_only(text.as_py()))
             waiting[lang].append(codes)
-            size[lang] += len(codes)
-            if size[lang] > FLUSH_CHARS:
-                yield flush(lang)
-    for lang in list(waiting):
-        yield flush(lang)
+            size += len(codes)
+            if size > FLUSH_NGRAMS:
+                yield from map(flush, list(waiting))
+                size = 0
+    yield from map(flush, list(waiting))
 
 
 def learn_profiles(labelled: DataFrame) -> DataFrame:
@@ -118,11 +117,8 @@ def identify_language(docs: DataFrame, profiles: DataFrame) -> DataFrame:
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"]
         )
 
-    return (
-        docs.withColumn("_found", predict("text"))
-        .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
-        .drop("_found")
-    )
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name not in ("lang_pred", "score")])
+    return docs.select(others.alias("row"), predict("text").alias("found")).select("row.*", "found.*")
 
 
 def language_report(docs: DataFrame) -> DataFrame:

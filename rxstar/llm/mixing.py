@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxstar.llm.rows import row_hash, start_offsets
+from rxstar.llm.rows import keyed_rows, row_hash, start_offsets
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -63,21 +63,20 @@ def schedule_slots(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
 
     With M slots in all, slot k sits at point k * g mod M, where g is the whole number next to
     M over the golden ratio that shares no factor with M. Each point is hit once, so each source
-    gets exactly the slots its quota needs. M must stay under 3e9; use larger blocks beyond that.
+    gets exactly the slots its quota needs. Products k * g are decimals, as they outgrow 64 bits.
     """
     spark = sources.sparkSession
     needed = sources.withColumn("slots", F.ceil(F.col("quota") / F.lit(block_words)).cast("bigint")).filter("slots > 0")
     upto = Window.orderBy("source_rank")
     spans = needed.withColumn("high", F.sum("slots").over(upto)).withColumn("low", F.col("high") - F.col("slots"))
     count = spans.agg(F.coalesce(F.max("high"), F.lit(0))).first()[0]
-    if count >= 3_000_000_000:
-        raise ValueError(f"{count} slots are too many to schedule; use larger blocks")
     step = max(1, round(count * (sqrt(5) - 1) / 2))
     while gcd(step, count) > 1:
         step += 1
     width = count // CELLS + 1
     cells = spans.select("source_rank", "low", "high", F.explode(F.expr(f"sequence(low div {width}, (high - 1) div {width})")).alias("cell"))
-    points = spark.range(count).select(F.col("id").alias("slot"), (F.col("id") * F.lit(step) % F.lit(max(count, 1))).alias("point"))
+    point = F.expr(f"cast(cast(id as decimal(19)) * {step}BD % {max(count, 1)}BD as bigint)")
+    points = spark.range(count).select(F.col("id").alias("slot"), point.alias("point"))
     placed = (
         points.withColumn("cell", F.expr(f"point div {width}"))
         .join(cells, "cell")
@@ -157,18 +156,13 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         return pa.array(cuts, type=pa.string())
 
     placed, pieces = plan_mix(docs)
-    keys = placed.withColumn("_id", F.coalesce("doc_id", F.lit(0))).select(
-        "_id", F.col("row_hash").alias("_row_hash"), "source_rank", "start", "size"
-    )
-    chosen = pieces.join(keys.filter("size > 0"), ["source_rank", "start"]).select(
-        "_id", "_row_hash", F.col("first_word").alias("_first"), F.col("words").alias("_words"), F.col("size").alias("_size")
-    )
-    texts = docs.withColumn("_row_hash", row_hash(docs)).withColumn("_id", F.coalesce("doc_id", F.lit(0)))
-    mixed = texts.dropDuplicates(["_id", "_row_hash"]).join(chosen, ["_id", "_row_hash"])
+    keys = placed.filter("size > 0").withColumn("id", F.coalesce("doc_id", F.lit(0)))
+    chosen = pieces.join(keys, ["source_rank", "start"]).select("id", "row_hash", "first_word", "words", "size")
+    mixed = keyed_rows(docs).dropDuplicates(["id", "row_hash"]).join(chosen, ["id", "row_hash"])
     # Only texts that are cut go to Python; the others are null there and stay as they are.
-    part = F.when(F.col("_words") < F.col("_size"), F.col("text"))
-    mixed = mixed.withColumn("_part", cut(part, "_first", "_words"))
+    mixed = mixed.withColumn("part", cut(F.when(F.col("words") < F.col("size"), F.col("row.text")), "first_word", "words"))
+    row = F.col("row").withField("text", F.coalesce("part", "row.text"))
     if "n_chars" in docs.columns:
-        length = F.length("_part").cast(docs.schema["n_chars"].dataType)
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_part").isNull(), F.col("n_chars")).otherwise(length))
-    return mixed.withColumn("text", F.coalesce("_part", "text")).select(docs.columns)
+        length = F.length("part").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return mixed.select(row.alias("row")).select("row.*")

@@ -21,10 +21,9 @@ SEARCH_BEAM = 128
 RELAXATION = 1.2
 BATCH = 512
 
-GRAPH_DDL = "embedding array<float>, ids array<bigint>, length int, shard bigint, node int, near array<int>, first boolean"
+GRAPH_DDL = "ids array<bigint>, length int, shard bigint, node int, near array<int>, first boolean"
 GRAPH_SCHEMA = pa.schema([
-    ("embedding", pa.list_(pa.float32())), ("ids", pa.list_(pa.int64())), ("length", pa.int32()), ("shard", pa.int64()),
-    ("node", pa.int32()), ("near", pa.list_(pa.int32())), ("first", pa.bool_()),
+    ("ids", pa.list_(pa.int64())), ("length", pa.int32()), ("shard", pa.int64()), ("node", pa.int32()), ("near", pa.list_(pa.int32())), ("first", pa.bool_()),
 ])
 
 
@@ -132,8 +131,8 @@ def unit(rows: np.ndarray) -> np.ndarray:
 def build_shard(shard: pa.Table) -> pa.Table:
     graph, start = grow_graph(unit(matrix(shard["embedding"])))
     nodes = np.arange(len(graph))
-    columns = [*(shard[name] for name in ("embedding", "ids", "length", "shard")), pa.array(nodes), pa.array([row[row >= 0] for row in graph]), pa.array(nodes == start)]
-    return pa.table(columns, names=GRAPH_SCHEMA.names).cast(GRAPH_SCHEMA)
+    columns = [*(shard[name] for name in ("ids", "length", "shard")), pa.array(nodes), pa.array([row[row >= 0] for row in graph]), pa.array(nodes == start)]
+    return pa.table(columns, names=GRAPH_SCHEMA.names).cast(GRAPH_SCHEMA).append_column("embedding", shard["embedding"])
 
 
 def search_shard(count: int):
@@ -195,7 +194,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
     graph = (
         nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
         .groupBy("length", "shard")
-        .applyInArrow(build_shard, GRAPH_DDL)
+        .applyInArrow(build_shard, f"{GRAPH_DDL}, embedding {nodes.schema['embedding'].dataType.simpleString()}")
         .checkpoint()
     )
     keys = ["length", "shard", "block"]

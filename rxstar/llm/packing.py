@@ -19,10 +19,12 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 64
 END_ID = 0
+SPECIAL = {"<|endoftext|>": 50256}
 MERGE_TOKENS = 1_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,7 +43,21 @@ def tokenizer(folder: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary `byte_bpe_50k`, read once per Python worker from its rank file."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+@lru_cache(maxsize=1)
+def patient_tokenizer(folder: str) -> Tokenizer:
+    """The same vocabulary in a slower library that takes runs of blanks of any length."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def encode(text: str, folder: str) -> np.ndarray:
+    """The token ids of a text; a special token spelled out in it gets its own id."""
+    try:
+        return tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern matcher gives up on about a million blanks in a row
+        return np.array(patient_tokenizer(folder).encode(text, add_special_tokens=False).ids)
 
 
 class OpenSequences:
@@ -104,12 +120,11 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str, tokens: int = SEQUENC
     keep = OPEN_SEQUENCES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_folder).encode_to_numpy
         space = OpenSequences(TaskContext.get().partitionId(), tokens, keep)
         pending = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", tokenizer_folder), END_ID).astype("<u4")
                 for start in range(0, len(ids), tokens):
                     data = ids[start : start + tokens].tobytes()
                     whole = len(data) == 4 * tokens

@@ -119,8 +119,7 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that pass, with their columns unchanged."""
-    judged = docs.withColumn("_quality", quality_of(F.col("text")))
-    return judged.filter("_quality.kept").drop("_quality")
+    return docs.filter(quality_of(F.col("text"))["kept"])
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

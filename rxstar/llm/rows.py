@@ -14,6 +14,11 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(f"`{name}`") for name in df.columns])
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row whole in the struct `row`, so no column of it can clash, with its `id` (null: 0) and `row_hash`."""
+    return docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(0)).alias("id"), row_hash(docs).alias("row_hash"))
+
+
 def start_offsets(df: DataFrame, group: str, order: list[str], value: str, name: str, buckets: int = 1024) -> DataFrame:
     """Lay the rows of each group end to end in a fixed pseudo-random order; `name` is where each row starts.
 

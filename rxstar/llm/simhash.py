@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxstar.llm.components import connected_components
-from rxstar.llm.rows import row_hash
+from rxstar.llm.rows import keyed_rows, row_hash
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -137,11 +137,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
         groups.withColumn("no_id", F.col("doc_id").isNull())
         .groupBy("component_id")
         .agg(F.min(F.struct("no_id", "doc_id", "row_hash")).alias("first"))
-        .select(F.coalesce("first.doc_id", F.lit(0)).alias("_id"), F.col("first.row_hash").alias("_row_hash"))
+        .select(F.coalesce("first.doc_id", F.lit(0)).alias("id"), "first.row_hash")
     )
-    keyed = docs.withColumn("_row_hash", row_hash(docs)).withColumn("_id", F.coalesce("doc_id", F.lit(0)))
-    kept = keyed.join(keep, ["_id", "_row_hash"], "left_semi")
-    return kept.dropDuplicates(["_id", "_row_hash"]).drop("_id", "_row_hash")
+    kept = keyed_rows(docs).join(keep, ["id", "row_hash"], "left_semi")
+    return kept.dropDuplicates(["id", "row_hash"]).select("row.*")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
