@@ -45,29 +45,7 @@ def sales_metrics(
     """
     if dimension not in DIMENSIONS:
         raise ValueError(f"unknown dimension {dimension!r}")
-    rows = active_sales(sales).filter(F.col("sale_date").isNotNull())
-    prod = products.select(F.col("id").alias("product_id"), F.col("cost_price").alias("_cost"), "category_id")
-    rows = rows.join(prod, "product_id", "left")
-    if dimension == "product":
-        key = F.col("product_id").cast("string")
-    elif dimension == "pharmacy":
-        key = F.col("pharmacy_id").cast("string")
-    elif dimension == "category":
-        cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("_category"))
-        rows = rows.join(cats, "category_id", "left")
-        key = F.col("_category")
-    else:
-        key = norm_text(dimension)
-    has_cost = F.col("_cost").isNotNull()
-    per_key = rows.groupBy(bucket_start(F.col("sale_date"), grain).alias("period_start"), key.alias("dim_key")).agg(
-        F.sum("final_amount").cast(MONEY_SUM).alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("pharmacy_id").alias("customers"),
-        F.sum(F.when(has_cost, F.col("final_amount"))).alias("_costed_revenue"),
-        F.sum(F.when(has_cost, F.col("_cost") * F.col("quantity"))).alias("_cost_total"),
-    )
-    return per_key.select(*_metric_columns(grain, []))
+    return sales_metrics_all_dimensions(sales, products, categories, grain, (dimension,)).drop("dimension")
 
 
 def latest_competitor_revenue(competitors: DataFrame) -> DataFrame:
@@ -230,71 +208,63 @@ def sector_summary(sales: DataFrame, pharmacies: DataFrame) -> DataFrame:
     )
 
 
-def _metric_columns(grain: str, partition: list[str]) -> list[Column]:
-    """The derived metrics over aggregated (period_start, dim_key) rows; windows run per `partition`."""
-    period_total = F.sum("revenue").over(Window.partitionBy(*partition, "period_start"))
-    prev = Window.partitionBy(*partition, "dim_key").orderBy("period_start")
-    prev_revenue = F.when(
-        F.lag("period_start").over(prev) == previous_bucket(F.col("period_start"), grain), F.lag("revenue").over(prev)
-    )
-    margin = (F.col("_costed_revenue") - F.col("_cost_total")).cast("double") * 100 / F.col("_costed_revenue").cast("double")
-    return [
-        "period_start",
-        "dim_key",
-        "revenue",
-        "quantity",
-        "orders",
-        "customers",
-        (F.col("revenue").cast("double") / F.col("orders")).alias("average_order_value"),
-        F.when(F.col("quantity") != 0, F.col("revenue").cast("double") / F.col("quantity")).alias("average_selling_price"),
-        F.when(F.col("_costed_revenue") != 0, margin).alias("gross_margin"),
-        F.when(period_total != 0, F.col("revenue").cast("double") * 100 / period_total.cast("double")).alias("share"),
-        growth_pct(F.col("revenue"), prev_revenue).alias("revenue_growth"),
-    ]
-
-
 def sales_metrics_all_dimensions(
     sales: DataFrame, products: DataFrame, categories: DataFrame, grain: str = "monthly",
     dimensions: tuple[str, ...] = DIMENSIONS,
 ) -> DataFrame:
-    """sales_metrics for several dimensions from one scan and one aggregation (grouping sets).
+    """sales_metrics for several dimensions together, told apart by `dimension`.
 
-    Each grouping set is (period_start, one dimension's key); `grouping()` tells which set a
-    row belongs to, so a null key of the data stays a key of its own. Share and growth
-    windows are partitioned by dimension as well.
+    Sales are first summed per period, product and customer, which absorbs hot products before
+    any join; grouping sets then sum those rows once per dimension. `grouping()` tells which set
+    a row belongs to, so a null key of the data stays a key of its own. Each dimension divides the same
+    sales, so one small table of period totals gives every share.
     """
-    rows = active_sales(sales).filter(F.col("sale_date").isNotNull())
+    rows = active_sales(sales).filter(F.col("sale_date").isNotNull()).withColumn("period_start", bucket_start(F.col("sale_date"), grain))
+    stored_keys = {d: norm_text(d).alias(f"_{d}") for d in ("territory", "region") if d in dimensions}
+    sold = rows.groupBy("period_start", "product_id", "pharmacy_id", *stored_keys.values()).agg(
+        F.sum("final_amount").alias("_revenue"), F.sum("quantity").alias("_quantity"), F.count(F.lit(1)).alias("_orders")
+    )
     prod = products.select(F.col("id").alias("product_id"), F.col("cost_price").alias("_cost"), "category_id")
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("_category"))
-    rows = rows.join(prod, "product_id", "left").join(cats, "category_id", "left")
     keys = {
         "product": F.col("product_id").cast("string"),
         "category": F.col("_category"),
         "pharmacy": F.col("pharmacy_id").cast("string"),
-        "territory": norm_text("territory"),
-        "region": norm_text("region"),
+        "territory": F.col("_territory"),
+        "region": F.col("_region"),
     }
     key_cols = [f"_k_{d}" for d in dimensions]
+    keyed = sold.join(prod, "product_id", "left").join(cats, "category_id", "left").withColumns({f"_k_{d}": keys[d] for d in dimensions})
     has_cost = F.col("_cost").isNotNull()
-    keyed = rows.select(
-        bucket_start(F.col("sale_date"), grain).alias("period_start"),
-        *[keys[d].alias(f"_k_{d}") for d in dimensions],
-        "pharmacy_id", "final_amount", "quantity", "_cost",
-    )
-    sets = [["period_start", k] for k in key_cols]
-    agg = keyed.groupingSets(sets, "period_start", *key_cols).agg(
-        F.sum("final_amount").cast(MONEY_SUM).alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).alias("orders"),
+    per_key = keyed.groupingSets([["period_start", k] for k in key_cols], "period_start", *key_cols).agg(
+        F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("_quantity").cast("bigint").alias("quantity"),
+        F.sum("_orders").alias("orders"),
         F.count_distinct("pharmacy_id").alias("customers"),
-        F.sum(F.when(has_cost, F.col("final_amount"))).alias("_costed_revenue"),
-        F.sum(F.when(has_cost, F.col("_cost") * F.col("quantity"))).alias("_cost_total"),
+        F.sum(F.when(has_cost, F.col("_revenue"))).alias("_costed_revenue"),
+        F.sum(F.when(has_cost, F.col("_cost") * F.col("_quantity"))).alias("_cost_total"),
         *[F.grouping(k).alias(f"_g{i}") for i, k in enumerate(key_cols)],
     )
-    dimension = F.lit(None).cast("string")
-    dim_key = F.lit(None).cast("string")
-    for i, d in reversed(list(enumerate(dimensions))):
-        dimension = F.when(F.col(f"_g{i}") == 0, F.lit(d)).otherwise(dimension)
-        dim_key = F.when(F.col(f"_g{i}") == 0, F.col(key_cols[i])).otherwise(dim_key)
-    labelled = agg.withColumn("dimension", dimension).withColumn("dim_key", dim_key)
-    return labelled.select("dimension", *_metric_columns(grain, ["dimension"]))
+    dimension = F.coalesce(*[F.when(F.col(f"_g{i}") == 0, F.lit(d)) for i, d in enumerate(dimensions)])
+    dim_key = F.coalesce(*[F.when(F.col(f"_g{i}") == 0, F.col(k)) for i, k in enumerate(key_cols)])
+    totals = rows.groupBy("period_start").agg(F.sum("final_amount").cast("double").alias("_total"))
+    labelled = per_key.withColumn("dimension", dimension).withColumn("dim_key", dim_key).join(totals, "period_start")
+    prev = Window.partitionBy("dimension", "dim_key").orderBy("period_start")
+    prev_revenue = F.when(
+        F.lag("period_start").over(prev) == previous_bucket(F.col("period_start"), grain), F.lag("revenue").over(prev)
+    )
+    margin = (F.col("_costed_revenue") - F.col("_cost_total")).cast("double") * 100 / F.col("_costed_revenue").cast("double")
+    return labelled.select(
+        "dimension",
+        "period_start",
+        "dim_key",
+        "revenue",
+        "quantity",
+        "orders",
+        "customers",
+        (F.col("revenue").cast("double") / F.col("orders")).alias("average_order_value"),
+        F.when(F.col("quantity") != 0, F.col("revenue").cast("double") / F.col("quantity")).alias("average_selling_price"),
+        F.when(F.col("_costed_revenue") != 0, margin).alias("gross_margin"),
+        F.when(F.col("_total") != 0, F.col("revenue").cast("double") * 100 / F.col("_total")).alias("share"),
+        growth_pct(F.col("revenue"), prev_revenue).alias("revenue_growth"),
+    )

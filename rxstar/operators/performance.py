@@ -21,7 +21,6 @@ from rxstar.functions.columns import (
     ilike_pattern,
     zero_sum,
 )
-from rxstar.functions.frames import combine_single_rows
 from rxstar.functions.periods import bucket_start, performance_start
 
 
@@ -183,20 +182,43 @@ def sales_summary(
     """Headline totals of the sales a viewer may see in a range, as exactly one row."""
     start, end = as_date(start), as_date(end)
     scoped = scope_to_viewer(sales_in_range(sales, start, end), viewer_id, viewer_role)
-    totals = scoped.agg(
-        F.count(F.lit(1)).alias("total_sales"),
-        zero_sum(F.sum("final_amount")).alias("total_revenue"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
+    # One scan: sales per product, per pharmacy and in all, told apart by the grouping flags.
+    sums = scoped.groupingSets([["product_id"], ["pharmacy_id"], []], "product_id", "pharmacy_id").agg(
+        F.sum("final_amount").cast(MONEY_SUM).alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).alias("orders"),
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
+        F.when(F.grouping("product_id") == 0, F.lit("product")).when(F.grouping("pharmacy_id") == 0, F.lit("pharmacy"))
+        .otherwise(F.lit("all")).alias("part"),
+    )
+    names = products.select(F.lit("product").alias("part"), "id", "name").unionByName(
+        pharmacies.select(F.lit("pharmacy").alias("part"), "id", "name")
+    )
+    named = sums.withColumn("id", F.coalesce("product_id", "pharmacy_id")).join(names, ["part", "id"], "left")
+    by_name = named.groupBy("part", "name").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("orders").alias("orders"),
+        F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"),
+    )
+    whole = F.col("part") == "all"
+
+    def best(part: str) -> Column:
+        """The name with most revenue, null revenue last; ties go to the smallest name."""
+        named_part = (F.col("part") == part) & F.col("name").isNotNull()
+        return F.min(F.when(named_part, F.struct(F.col("revenue").isNull(), -F.col("revenue"), "name")))["name"]
+
+    totals = by_name.agg(
+        F.coalesce(F.max(F.when(whole, F.col("orders"))), F.lit(0)).alias("total_sales"),
+        zero_sum(F.max(F.when(whole, F.col("revenue")))).alias("total_revenue"),
+        F.coalesce(F.max(F.when(whole, F.col("quantity"))), F.lit(0)).alias("total_quantity"),
+        F.min(F.when(whole, F.col("first_sale"))).alias("first_sale"),
+        F.max(F.when(whole, F.col("last_sale"))).alias("last_sale"),
+        best("product").alias("top_product"),
+        best("pharmacy").alias("top_pharmacy"),
     )
-    top_product = best_seller_by_name(sales, products, pharmacies, "product", viewer_id, viewer_role, start, end)
-    top_pharmacy = best_seller_by_name(sales, products, pharmacies, "pharmacy", viewer_id, viewer_role, start, end)
-    one_product = top_product.agg(F.first("name").alias("top_product"))
-    one_pharmacy = top_pharmacy.agg(F.first("name").alias("top_pharmacy"))
     start_col = F.lit(start) if start is not None else F.coalesce(F.to_date("first_sale"), F.lit(as_of))
     end_col = F.lit(end) if end is not None else F.coalesce(F.to_date("last_sale"), F.lit(as_of))
-    return combine_single_rows(totals, one_product, one_pharmacy).select(
+    return totals.select(
         "total_sales",
         "total_revenue",
         "total_quantity",

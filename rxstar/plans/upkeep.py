@@ -40,8 +40,7 @@ def audit_sale_records(spark: SparkSession, location: str, output: str | None =
     t = Tables(spark, location)
     flagged = maintenance.audit_sale_records(t.sale_records, t.products, t.pharmacies, t.users)
     out = output or job_output_path(spark, "audit_sale_records", location)
-    quarantined = t.sale_records.join(flagged, "id", "inner")
-    write_table(quarantined, f"{out}/quarantine")
+    write_table(flagged, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select("id", "reasons")
 
 
