@@ -15,8 +15,10 @@ import inspect
 from pyspark.sql import SparkSession
 
 from rxstar.plans import analytics, changes, ingestion, insights, reporting, streams, upkeep, views
+from rxstar.plans.current import current_tables
 
-MODULES = [analytics, views, insights, ingestion, upkeep, changes, reporting, streams]
+READING = [analytics, views, insights]
+MODULES = [*READING, ingestion, upkeep, changes, reporting, streams]
 
 
 def jobs() -> dict[str, object]:
@@ -37,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("location", nargs="?", help="folder holding one <table>.parquet per table")
     parser.add_argument("output", nargs="?", help="where to write the answer (Parquet, replaced)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="the date that a dashboard or trend job looks back from, as yyyy-mm-dd")
+    parser.add_argument("--current", action="store_true", help="read sales with the new, patched and deleted ones that earlier jobs wrote")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -47,9 +50,13 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known job, a location and an output folder")
     if args.as_of and "as_of" not in inspect.signature(available[args.job]).parameters:
         parser.error(f"{args.job} takes no date")
+    reads_only = available[args.job].__module__ in {m.__name__ for m in READING} and "output" not in inspect.signature(available[args.job]).parameters
+    if args.current and not reads_only:
+        parser.error(f"{args.job} reads the stored tables only")
     spark = SparkSession.builder.appName(f"rxstar-{args.job}").getOrCreate()
     options = {"as_of": args.as_of} if args.as_of else {}
-    available[args.job](spark, args.location, **options).write.mode("overwrite").parquet(args.output)
+    location = current_tables(spark, args.location) if args.current else args.location
+    available[args.job](spark, location, **options).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -147,11 +147,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 class Tables:
     """The bundle of tables at one location, each scanned lazily on first use.
 
-    Passing a bundle instead of a path lets callers substitute an updated version of
-    one table (for example, the sales table after a patch run) without rewriting it.
+    A bundle may stand wherever a job that only reads takes a location. That lets callers substitute
+    an updated version of one table (see `rxstar.plans.current`) without rewriting it.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, location: str | Tables | None = None, **frames: DataFrame):
+        if isinstance(location, Tables):
+            location, frames = location.location, location._frames | frames
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = dict(frames)
@@ -194,7 +196,7 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 # Layout version of job outputs; a change of layout starts new output folders.
-OUTPUT_LAYOUT = "2"
+OUTPUT_LAYOUT = "3"
 
 
 def job_output_path(spark: SparkSession, job: str, location: str) -> str:

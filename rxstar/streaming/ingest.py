@@ -8,15 +8,20 @@ lateness cut-off: a sale dated long before its arrival is accepted like any othe
 Exactly-once: batch b writes only to its own folder `ledger/batch=b`, overwriting it, and
 reads only folders of batches before b. A replayed batch therefore rewrites the same rows,
 and a restart from the checkpoint resumes at the first uncommitted batch.
+
+A batch reads little of the history: the stored sales are counted once a run, each
+batch leaves running totals for the next, and order numbers and seqs are looked up only in the
+range that the batch spans, so Parquet statistics skip the files of other times.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstar.functions.columns import MONEY_SUM
-from rxstar.functions.frames import combine_single_rows
 from rxstar.operators import ingest
 from rxstar.sources.storage import read_if_exists
 from rxstar.sources.tables import write_table
@@ -37,30 +42,33 @@ class SaleIngestStream:
         self.out = out
         self.ledger = f"{out}/ledger"
 
-    def earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Ledger rows of the batches before `batch_id`."""
-        prior = read_if_exists(spark, self.ledger)
-        if prior is None:
-            return None
-        return prior.filter(F.col("batch") < batch_id)
+    @cached_property
+    def stored(self) -> tuple[int, int]:
+        """How many sales are stored and their largest id."""
+        return tuple(self.sales.agg(F.count(F.lit(1)), F.coalesce(F.max("id"), F.lit(0))).first())
+
+    def totals_before(self, spark: SparkSession, batch_id: int) -> tuple[int, int]:
+        """How many sales the batches before `batch_id` accepted and their largest id."""
+        if batch_id == 0:
+            return 0, 0
+        return tuple(spark.read.parquet(f"{self.out}/totals/batch={batch_id - 1}").select("accepted", "max_id").first())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = self.earlier(spark, batch_id)
         fresh = ingest.distinct_submissions(batch)
-        taken = self.sales.select("order_number").filter(F.col("order_number").isNotNull())
-        stored = self.sales.agg(F.count(F.lit(1)).alias("_stored"), F.coalesce(F.max("id"), F.lit(0)).alias("_stored_max"))
+        number = F.nullif("order_number", F.lit(""))
+        first_seq, last_seq, first_number, last_number = fresh.agg(F.min("seq"), F.max("seq"), F.min(number), F.max(number)).first()
+        in_span = F.col("order_number").between(F.lit(first_number), F.lit(last_number))
+        taken = self.sales.filter(in_span).select("order_number")
+        prior = read_if_exists(spark, self.ledger)
         if prior is not None:
-            fresh = fresh.join(prior.select("seq"), "seq", "left_anti")
-            taken = taken.unionByName(prior.filter("accepted").select("order_number"))
-            before = prior.filter("accepted").agg(
-                F.count(F.lit(1)).alias("_accepted"), F.coalesce(F.max("_new_id"), F.lit(0)).alias("_accepted_max")
-            )
-        else:
-            before = spark.range(1).select(F.lit(0).cast("bigint").alias("_accepted"), F.lit(0).cast("bigint").alias("_accepted_max"))
-        base = combine_single_rows(stored, before).select(
-            (F.col("_stored") + F.col("_accepted")).alias("_base"),
-            F.greatest(F.col("_stored_max"), F.col("_accepted_max")).alias("_max_id"),
+            prior = prior.filter(F.col("batch") < batch_id)
+            fresh = fresh.join(prior.filter(F.col("seq").between(first_seq, last_seq)).select("seq"), "seq", "left_anti")
+            taken = taken.unionByName(prior.filter(F.col("accepted") & in_span).select("order_number"))
+        stored, stored_max = self.stored
+        accepted, accepted_max = self.totals_before(spark, batch_id)
+        base = spark.range(1).select(
+            F.lit(stored + accepted).cast("bigint").alias("_base"), F.lit(max(stored_max, accepted_max)).cast("bigint").alias("_max_id")
         )
         evaluated = ingest.evaluate_submissions(fresh, self.products, self.pharmacies, taken)
         numbered = ingest.settle_numbers(evaluated, base)
@@ -70,6 +78,10 @@ class SaleIngestStream:
         # daily totals are current after every batch, late sales included.
         written = spark.read.parquet(f"{self.ledger}/batch={batch_id}")
         write_table(daily_partials(written), f"{self.out}/daily/batch={batch_id}")
+        totals = written.filter("accepted").agg(
+            (F.count(F.lit(1)) + accepted).alias("accepted"), F.greatest(F.max("_new_id"), F.lit(accepted_max)).cast("bigint").alias("max_id")
+        )
+        write_table(totals, f"{self.out}/totals/batch={batch_id}")
 
 
 def run_ingest_stream(

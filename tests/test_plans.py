@@ -8,13 +8,15 @@ import datetime as dt
 import io
 import inspect
 import os
+from decimal import Decimal
 
 import pytest
 
 from rxstar.functions.frames import with_positions
 from rxstar.operators import ingest, maintenance, metrics, performance, sales_views
 from rxstar.plans import analytics, changes, ingestion, insights, reporting, upkeep, views
-from rxstar.sources.tables import Tables
+from rxstar.plans.current import SALES_CHANGES, current_tables
+from rxstar.sources.tables import Tables, job_output_path
 from tests.frames import d, table
 from tests.oracle import assert_same_rows
 
@@ -173,6 +175,24 @@ def test_current_sales_merges_appends_changes_and_deletes(spark, data_root, scra
     assert all(not r.is_active for r in current.filter(current.id.isin(list(gone) or [-1])).collect())
 
 
+def test_jobs_read_sales_as_earlier_jobs_left_them(spark, scratch_dir):
+    # Made-up sales: the first is patched and the second deleted; the third is new.
+    sale = {"product_id": 1, "pharmacy_id": 1, "quantity": 1, "sale_date": dt.datetime(2025, 5, 2)}
+    stored = table(spark, "sale_records", [{**sale, "id": k, "final_amount": Decimal(10 * k)} for k in (1, 2)])
+    stored.write.parquet(f"{scratch_dir}/sale_records.parquet")
+    assert analytics.sales_by_period(spark, current_tables(spark, scratch_dir)).first().revenue == 30
+    written = {
+        "appended": table(spark, "sale_records", [{**sale, "id": 3, "final_amount": Decimal(500)}]),
+        "changed": table(spark, "sale_records", [{**sale, "id": 1, "final_amount": Decimal(4000)}]),
+        "deleted": spark.createDataFrame([(2, dt.datetime(2025, 6, 1))], "id bigint, deleted_at timestamp_ntz"),
+    }
+    for kind, (job, name) in SALES_CHANGES.items():
+        written[kind].write.parquet(f"{job_output_path(spark, job, scratch_dir)}/{name}")
+    row = analytics.sales_by_period(spark, current_tables(spark, scratch_dir)).first()
+    assert (row.revenue, row.orders) == (4500, 2)
+    assert analytics.sales_by_period(spark, scratch_dir).first().revenue == 30
+
+
 def test_recommended_settings_scale_with_input():
     from rxstar.sources.session import recommended_conf
 
