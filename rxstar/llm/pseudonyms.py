@@ -6,6 +6,10 @@ their format: a card number becomes another with a right check digit, a date ano
 Equal values get equal pseudonyms in all documents and different values different ones. E-mail
 addresses and secret tokens have no small set of valid values; they get a keyed digest of the
 same shape. Everything runs as Spark expressions.
+
+No pattern can tell a card number from other digits, as that takes its check digit. So the places
+where a right card number begins are marked in the text first; only those are taken for cards, and
+digits beside them stay open to the other kinds.
 """
 
 from __future__ import annotations
@@ -23,9 +27,23 @@ PATTERNS = {
     "date": r"(?<![\d\-/])(?:\d{4}-\d{2}-\d{2})(?![\d\-/])",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": r"(?<![\d+])(?:(?:\+?1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]|[2-9]\d{2}[ .\-])\d{3}[ .\-]\d{4}(?!\d)",
-    "card": r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-])",
 }
-ANY = "|".join(PATTERNS.values())
+
+# A card number is marked by this character and a letter for its length; the character itself is doubled.
+MARK = "\x1a"
+LENGTHS = dict(zip(range(13, 20), "abcdefg"))
+MARKED_CARD = "|".join(rf"\x1a{letter}\d(?:[ \-]?(?:\x1a[a-g])?\d){{{length - 1}}}" for length, letter in LENGTHS.items())
+ANY = "|".join([r"\x1a\x1a", MARKED_CARD, *PATTERNS.values()])
+
+# How card numbers are grouped. Among other digits they must also begin like an issuer's number.
+GROUPINGS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 3, 3, 3), (4, 4, 5), (8, 8), (4, 4, 4, 4, 3), (6, 13), (4, 4, 4, 4, 2), (4, 4, 4, 4, 1)]
+ISSUER = r"(?=[3-6]|2[2-7]|9792|1\d{3}[ \-]\d{5}[ \-])"
+CARD_SHAPES = [r"\d{13,19}", *[ISSUER + r"[ \-]".join(rf"\d{{{size}}}" for size in sizes) for sizes in GROUPINGS]]
+# A digit where a card number may begin. Group 1: the longest stretch of up to 19 digits from there;
+# group 2: the same if no other digits are beside it, which may then be grouped in any way.
+STRETCH = r"\d(?:[ \-]?\d){12,18}"
+CARD_START = rf"(?<!\d)(?=({STRETCH})(?!\d))(?=((?<!\d[ \-]){STRETCH}(?![ \-]?\d))?)\d"
+BEFORE_CARDS = "|".join([r"\x1a", PATTERNS["email"], PATTERNS["secret"], CARD_START])
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -76,6 +94,39 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, d: total + d)
 
 
+def is_card(value: Column) -> Column:
+    """Whether the digits of a value end in their right check digit and are not all the same."""
+    digits = digits_of(value)
+    return (luhn_sum(digits, 1) % 10 == 0) & ~digits.rlike(r"^(\d)\1*$")
+
+
+def mark_cards(text: Column) -> Column:
+    """Put a mark before each card number of a text, also where other digits stand beside it.
+
+    Marked numbers may overlap; the first one counts. Digits within e-mail addresses and secrets are not marked.
+    """
+
+    def mark(stretch: Column, alone: Column) -> Column:
+        shaped = [F.regexp_extract(stretch, rf"^(?:{shape})(?!\d)", 0) for shape in CARD_SHAPES]
+        others = "|".join(PATTERNS[kind] for kind in ("date", "ssn", "phone"))
+        free = F.when(alone.rlike(others), "").otherwise(alone)
+        cards = F.filter(F.array(*shaped, free), lambda card: F.when(card == "", False).otherwise(is_card(card)))
+        letters = F.transform(cards, lambda card: F.substring(F.lit("".join(LENGTHS.values())), F.length(digits_of(card)) - 12, F.lit(1)))
+        return F.coalesce(F.concat(F.lit(MARK), F.get(letters, F.lit(0))), F.lit(""))
+
+    found = [F.regexp_extract_all(text, F.lit(BEFORE_CARDS), F.lit(group)) for group in range(3)]
+    marked = F.transform(
+        F.arrays_zip(*[part.alias(name) for part, name in zip(found, ("value", "stretch", "alone"))]),
+        lambda m: F.concat(F.when(m["value"] == MARK, MARK).when(m["stretch"] == "", "").otherwise(mark(m["stretch"], m["alone"])), m["value"]),
+    )
+    return F.when(text.rlike(rf"\x1a|{CARD_START}"), woven(F.split(text, BEFORE_CARDS, -1), marked)).otherwise(text)
+
+
+def woven(gaps: Column, values: Column) -> Column:
+    """The text of gaps and the values between them, of which there is one less."""
+    return F.array_join(F.flatten(F.zip_with(gaps, values, lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
+
+
 def pseudonym_card(value: Column, key: str) -> Column:
     """Thirteen to nineteen digits with a right check digit; the check digit is worked out anew."""
     digits = digits_of(value)
@@ -88,8 +139,7 @@ def pseudonym_card(value: Column, key: str) -> Column:
 
     number = F.coalesce(*[F.when(body == size, permuted(size)) for size in range(12, 19)])
     checked = F.transform(F.array(number), lambda n: F.concat(n, ((10 - luhn_sum(n, 0) % 10) % 10).cast("string")))[0]
-    valid = (luhn_sum(digits, 1) % 10 == 0) & ~digits.rlike(r"^(\d)\1*$")
-    return F.when(valid, pour(checked, value)).otherwise(value)
+    return pour(checked, value)
 
 
 def pseudonym_phone(value: Column, key: str) -> Column:
@@ -150,9 +200,10 @@ def pseudonym_secret(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of `ANY`; a match that is no valid value stays as it is."""
     kinds = {
-        "email": pseudonym_email, "ip": pseudonym_ip, "date": pseudonym_date, "ssn": pseudonym_ssn, "phone": pseudonym_phone, "card": pseudonym_card,
+        "email": pseudonym_email, "ip": pseudonym_ip, "date": pseudonym_date, "ssn": pseudonym_ssn, "phone": pseudonym_phone,
     }
-    result = F.when(value.rlike(r"[\x22'][^\x22']*$"), pseudonym_secret(value, key))
+    card = F.transform(F.array(F.regexp_replace(value, r"\x1a[a-g]", "")), lambda bare: pseudonym_card(bare, key))[0]
+    result = F.when(value == MARK * 2, MARK).when(value.startswith(MARK), card).when(value.rlike(r"[\x22'][^\x22']*$"), pseudonym_secret(value, key))
     for kind, replace in kinds.items():
         bare = PATTERNS[kind]
         result = result.when(value.rlike(f"^(?:{bare})$"), replace(value, key))
@@ -167,7 +218,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     secret, and use one key for all tables that are to stay linked.
     """
     column = F.col(f"`{text}`")
-    gaps = F.split(column, ANY, -1)
-    values = F.transform(F.regexp_extract_all(column, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
-    joined = F.array_join(F.flatten(F.zip_with(gaps, values, lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
-    return docs.withColumn(text, F.when(column.rlike(ANY), joined).otherwise(column))
+
+    def replaced(marked: Column) -> Column:
+        values = F.transform(F.regexp_extract_all(marked, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
+        return F.when(marked.rlike(ANY), woven(F.split(marked, ANY, -1), values)).otherwise(marked)
+
+    return docs.withColumn(text, F.transform(F.array(mark_cards(column)), replaced)[0])
