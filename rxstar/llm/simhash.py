@@ -108,9 +108,10 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id, its row hash, fingerprint `fp` and `component_id`.
+    """One row per document: doc_id, its row hash, fingerprint `fp`, `root` and `component_id`.
 
-    `component_id` is the smallest doc_id reachable over links, the document's own included.
+    `root` is a fingerprint that identifies the group. `component_id` is the smallest doc_id reachable
+    over links, the document's own included; groups share it where ids are null or repeat.
     Null and empty texts have fingerprint zero and are linked like any other. Repeated rows fall
     into one group; a null doc_id is never the smallest unless the group has no other.
     """
@@ -122,7 +123,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         "root", F.coalesce("root", "fp")
     )
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = placed.select("fp", "root").join(smallest, "root").select("fp", "component_id")
+    classes = placed.select("fp", "root").join(smallest, "root").select("fp", "root", "component_id")
     return marked.join(classes, "fp")
 
 
@@ -135,7 +136,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(docs)
     keep = (
         groups.withColumn("no_id", F.col("doc_id").isNull())
-        .groupBy("component_id")
+        .groupBy("root")
         .agg(F.min(F.struct("no_id", "doc_id", "row_hash")).alias("first"))
         .select(F.coalesce("first.doc_id", F.lit(0)).alias("id"), "first.row_hash")
     )
