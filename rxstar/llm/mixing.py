@@ -4,7 +4,7 @@ Every source gets a target in words. Its documents are shuffled, laid end to end
 blocks of equal size, going round again where the target exceeds the source. The mix is a row
 of slots, one per block: slot k sits at a golden-ratio lattice point, mapped to a source
 through the cumulative weights, so every stretch of the mix holds each source in proportion.
-The r-th slot of a source takes its r-th block.
+The r-th slot of a source takes its r-th block. The mixed documents come in the order of the slots.
 """
 
 from __future__ import annotations
@@ -98,9 +98,10 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
     """Plan the mix of all documents: (one row per document, one row per piece taken).
 
     Documents: doc_id, row_hash, size, source_rank, source_size, target, and `start`, where the
-    document begins in its source's shuffled words. Pieces: source_rank, start, slot, and which
-    words `first_word` to `first_word + words - 1` of the document the slot takes. Documents
-    without words, a null text included, have no piece. Null sources form one source.
+    document begins in its source's shuffled words. Pieces: source_rank, start, slot, `place` (how
+    many words of the slot come before), and which words `first_word` to `first_word + words - 1` of
+    the document the slot takes. Documents without words, a null text included, have no piece. Null
+    sources form one source.
     """
     sizes = docs.select(
         "doc_id", "source", row_hash(docs).alias("row_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
@@ -120,6 +121,7 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
     taken = cut.join(schedule_slots(sources, block_words), ["source_rank", "block"])
     pieces = taken.select(
         "source_rank", "start", "slot",
+        F.expr(f"greatest(from, block * {block_words}) - block * {block_words}").alias("place"),
         F.expr(f"greatest(from, block * {block_words}) - from").alias("first_word"),
         F.expr(f"least(to, (block + 1) * {block_words}) - greatest(from, block * {block_words})").alias("words"),
     )
@@ -144,9 +146,11 @@ def cut_words(text: str, first: int, count: int) -> str:
     return text[begin : starts[first + count]] if first + count < len(starts) else text[begin:]
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mixed corpus with the columns of `docs`: each row is a document, or a piece of one, as often as taken.
 
+    The rows are in the order of the schedule, within and across partitions, so every stretch of them
+    holds the sources in proportion and the repeats of a document lie far apart.
     Pieces of a document cut by a block border add up to its text; `n_chars`, if there, follows the piece.
     """
 
@@ -155,9 +159,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         cuts = [cut_words(t.as_py(), a.as_py(), n.as_py()) if t.is_valid else None for t, a, n in zip(texts, first, count)]
         return pa.array(cuts, type=pa.string())
 
-    placed, pieces = plan_mix(docs)
+    placed, pieces = plan_mix(docs, block_words)
     keys = placed.filter("size > 0").withColumn("id", F.coalesce("doc_id", F.lit(0)))
-    chosen = pieces.join(keys, ["source_rank", "start"]).select("id", "row_hash", "first_word", "words", "size")
+    chosen = pieces.join(keys, ["source_rank", "start"]).select("id", "row_hash", "slot", "place", "first_word", "words", "size")
     mixed = keyed_rows(docs).dropDuplicates(["id", "row_hash"]).join(chosen, ["id", "row_hash"])
     # Only texts that are cut go to Python; the others are null there and stay as they are.
     mixed = mixed.withColumn("part", cut(F.when(F.col("words") < F.col("size"), F.col("row.text")), "first_word", "words"))
@@ -165,4 +169,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.length("part").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return mixed.select(row.alias("row")).select("row.*")
+    ordered = mixed.select("slot", "place", row.alias("row")).repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
+    return ordered.select("row.*")
