@@ -14,13 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest length in UTF-8 bytes, lowest and highest accepted ratio of raw to compressed size.
-# Short texts carry a fixed cost in the compressed form, so their lower limit is lower.
+# Short texts carry a fixed cost in the compressed form, so their limits are lower. The lower limits lie
+# above the ratios of base64 and of random letters and digits, and below those of clean English, German,
+# French and Spanish. Under 192 bytes these overlap, so nothing is too random there.
 RATIO_BANDS = (
-    (256, 0.0, 2.6),
-    (1024, 1.1, 3.0),
-    (4096, 1.2, 3.5),
-    (16384, 1.3, 4.5),
-    (float("inf"), 1.3, 6.0),
+    (192, 0.0, 2.6),
+    (256, 1.145, 2.6),
+    (384, 1.22, 3.0),
+    (512, 1.27, 3.0),
+    (768, 1.33, 3.0),
+    (1024, 1.36, 3.0),
+    (2048, 1.42, 3.5),
+    (4096, 1.45, 3.5),
+    (16384, 1.48, 4.5),
+    (float("inf"), 1.5, 6.0),
 )
 CHUNK_BYTES = 4096
 MAX_ODD_SHARE = 0.3
