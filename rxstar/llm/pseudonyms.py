@@ -19,21 +19,31 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# Country codes of telephone numbers, and those whose numbers mostly have the same count of digits.
+COUNTRY = r"(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)(?:[ .\-]?\(0\))?"
+COUNTS = {8: "45|47|65|852", 9: "27|31|33|34|41|48|51|61|66|84|351|353|380|420|971|972", 10: "7|30|44|52|57|63|90|91|92", 11: "86"}
+NEXT_DIGIT = r"[ .\-]?(?:\(\d{1,4}\)|\d)"
+COUNTED = "|".join(rf"(?:{codes})(?:[ .\-]?\(0\))?(?:{NEXT_DIGIT}){{{count}}}(?!\d)" for count, codes in COUNTS.items())
+# Sixteen digits after a plus sign are a card number, as telephone numbers have fifteen at most.
+ABROAD = rf"(?<![\d+])\+(?!(?:\d{{4}}[ \-]?){{3}}\d{{4}})(?:{COUNTED}|{COUNTRY}(?:{NEXT_DIGIT}){{5,12}}(?!\d))"
+
 # Java patterns of the values to look for; they are tried in this order at each place of a text.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9](?:[A-Za-z0-9._%+\-]{0,62}[A-Za-z0-9_%+\-])?@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"(?i:(?:token|secret|password|passwd|api[_\-]?key|access[_\-]?key)[\x22']?\s{0,3}[=:]\s{0,3}[\x22'])[A-Za-z0-9+/_\-.]{8,512}(?=[\x22'])",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[A-Za-z0-9._%+\-]{0,62}[A-Za-z0-9_%+\-])?@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "secret": r"(?i:(?:token|secret|password|passwd|api[_\-]?key|access[_\-]?key)[\x22']?\s{0,3}[=:]\s{0,3}[\x22'])[A-Za-z0-9+/_\-.=]{8,}+(?=[\x22'])",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
-    "date": r"(?<![\d\-/])(?:\d{4}-\d{2}-\d{2})(?![\d\-/])",
+    "date": r"(?<![\d\-/])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}-\d{1,2}-\d{4}|(?<!\d\.)\d{1,2}\.\d{1,2}\.\d{4}(?!\.\d))(?![\d\-/])",
     "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
-    "phone": r"(?<![\d+])(?:(?:\+?1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]|[2-9]\d{2}[ .\-])\d{3}[ .\-]\d{4}(?!\d)",
+    "phone": r"(?<![\d+])(?:(?:(?:\+?1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]?)\d{3}[ .\-]?\d{4}|[2-9]\d{2}[ .\-]\d{3}[ .\-]\d{4}|(?<!\d\.)1?[2-9]\d{9}(?!\.\d))(?!\d)|" + ABROAD,
 }
 
 # A card number is marked by this character and a letter for its length; the character itself is doubled.
 MARK = "\x1a"
 LENGTHS = dict(zip(range(13, 20), "abcdefg"))
 MARKED_CARD = "|".join(rf"\x1a{letter}\d(?:[ \-]?(?:\x1a[a-g])?\d){{{length - 1}}}" for length, letter in LENGTHS.items())
-ANY = "|".join([r"\x1a\x1a", MARKED_CARD, *PATTERNS.values()])
+# All kinds but the first two begin with a digit, a plus sign or a parenthesis, which is quick to see.
+NUMBERS = "|".join(PATTERNS[kind] for kind in ("ip", "date", "ssn", "phone"))
+ANY = rf"{PATTERNS['email']}|{PATTERNS['secret']}|(?=[\d+(])(?:{NUMBERS})|(?=\x1a)(?:\x1a\x1a|{MARKED_CARD})"
 
 # How card numbers are grouped. Among other digits they must also begin like an issuer's number.
 GROUPINGS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 3, 3, 3), (4, 4, 5), (8, 8), (4, 4, 4, 4, 3), (6, 13), (4, 4, 4, 4, 2), (4, 4, 4, 4, 1)]
@@ -43,7 +53,7 @@ CARD_SHAPES = [r"\d{13,19}", *[ISSUER + r"[ \-]".join(rf"\d{{{size}}}" for size
 # group 2: the same if no other digits are beside it, which may then be grouped in any way.
 STRETCH = r"\d(?:[ \-]?\d){12,18}"
 CARD_START = rf"(?<!\d)(?=({STRETCH})(?!\d))(?=((?<!\d[ \-]){STRETCH}(?![ \-]?\d))?)\d"
-BEFORE_CARDS = "|".join([r"\x1a", PATTERNS["email"], PATTERNS["secret"], CARD_START])
+BEFORE_CARDS = "|".join([r"\x1a", PATTERNS["email"], PATTERNS["secret"], ABROAD, CARD_START])
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -52,7 +62,7 @@ def keyed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat(F.lit(key), inner), 256)
 
 
-def permute(key: str, kind: str, left: Column, right: Column, lefts: int, rights: int) -> Column:
+def permute(key: str, kind: str, left: Column, right: Column, lefts: Column | int, rights: Column | int) -> Column:
     """Permute pairs (left, right) with 0 <= left < lefts and 0 <= right < rights, as a struct.
 
     Each round adds a keyed function of one half to the other half within its own range, which can
@@ -103,7 +113,8 @@ def is_card(value: Column) -> Column:
 def mark_cards(text: Column) -> Column:
     """Put a mark before each card number of a text, also where other digits stand beside it.
 
-    Marked numbers may overlap; the first one counts. Digits within e-mail addresses and secrets are not marked.
+    Marked numbers may overlap; the first one counts. Digits within e-mail addresses,
+    secrets and telephone numbers of other countries are not marked.
     """
 
     def mark(stretch: Column, alone: Column) -> Column:
@@ -143,12 +154,28 @@ def pseudonym_card(value: Column, key: str) -> Column:
 
 
 def pseudonym_phone(value: Column, key: str) -> Column:
-    """North American numbers: ten digits after the country code, which stays."""
-    digits = F.right(digits_of(value), F.lit(10))
-    pair = permute(key, "phone", F.substring(digits, 1, 3), F.substring(digits, 4, 7), 1000, 10_000_000)
-    number = F.transform(F.array(pair), lambda p: F.concat(padded(p["l"], 3), padded(p["r"], 7)))[0]
-    country = F.substring(digits_of(value), F.lit(1), F.length(digits_of(value)) - 10)
-    return pour(F.concat(country, number), value)
+    """The country code stays; the digits after it are permuted, and their first stays one that may come first.
+
+    North American numbers have ten digits there, with or without the country code before them.
+    """
+    power = lambda size: F.element_at(F.array(*[F.lit(10**k) for k in range(10)]), size + 1)
+    abroad = value.rlike(r"^\+[2-9]")
+    code = F.when(abroad, digits_of(F.regexp_extract(value, rf"^\+{COUNTRY}", 0))).otherwise(F.left(digits_of(value), F.length(digits_of(value)) - 10))
+
+    def permuted(parts: Column) -> Column:
+        digits, size = parts["digits"], parts["size"]
+        left, right = F.left(digits, size).cast("bigint"), F.substring(digits, size + 1, F.length(digits) - size)
+        # Area codes begin with 2 to 9, numbers abroad with 1 to 9; others are permuted among themselves.
+        border = F.when(parts["abroad"], 1).otherwise(2) * power(size - 1)
+        low = F.when(left >= border, border).otherwise(0)
+        lefts = F.when(left >= border, power(size) - border).otherwise(border)
+        pair = permute(key, "phone", left - low, right, lefts, power(F.length(right)))
+        return F.transform(F.array(pair), lambda p: F.concat(parts["code"], padded(p["l"] + low, size), padded(p["r"], F.length(right))))[0]
+
+    digits = F.substring(digits_of(value), F.length(code) + 1, F.length(value))
+    size = F.when(abroad, F.floor(F.length(digits) / 2).cast("int")).otherwise(3)
+    parts = F.struct(code.alias("code"), digits.alias("digits"), size.alias("size"), abroad.alias("abroad"))
+    return pour(F.transform(F.array(parts), permuted)[0], value)
 
 
 def pseudonym_ssn(value: Column, key: str) -> Column:
@@ -175,11 +202,35 @@ def pseudonym_ip(value: Column, key: str) -> Column:
 
 
 def pseudonym_date(value: Column, key: str) -> Column:
-    """Calendar dates from 1900 to 2099: 73,049 days, or 17 times 4,297."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    pair = permute(key, "date", F.floor(day / 4297), day % 4297, 17, 4297)
-    text = F.transform(F.array(pair), lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (p["l"] * 4297 + p["r"]).cast("int")).cast("string"))[0]
-    return F.when(day.between(0, 73048), text).otherwise(value)
+    """Calendar dates from 1900 to 2099: 73,049 days, or 17 times 4,297.
+
+    Where the year comes last, the month is first before a slash and the day before other signs, unless
+    only the other order gives a date. So that the order can be told from the pseudonym as well, days up
+    to the 12th are permuted among themselves, by going on until one is met, and so are the later ones.
+    """
+    first = F.lit("1900-01-01").cast("date")
+    sign = F.regexp_extract(value, r"\D", 0)
+    part = lambda k: F.get(F.split(value, r"\D"), F.lit(k))
+    day_of = lambda *order: F.datediff(F.try_to_date(F.concat_ws("-", *map(part, order)), "yyyy-M-d"), first)
+    early = lambda day: F.dayofmonth(F.date_add(first, day.cast("int"))) <= 12
+
+    def permuted(day: Column) -> Column:
+        pair = permute(key, "date", F.floor(day / 4297), day % 4297, 17, 4297)
+        return F.transform(F.array(pair), lambda p: p["l"] * 4297 + p["r"])[0]
+
+    def written(found: Column) -> Column:
+        day = found["day"].cast("bigint")
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(99)), permuted(day), lambda now, _: F.when(early(now) == early(day), now).otherwise(permuted(now)))
+        return F.transform(F.array(new), lambda n: F.date_format(F.date_add(first, n.cast("int")), "yyyy-MM-dd"))[0]
+
+    def tried(order: tuple, form: str) -> Column:
+        day = day_of(*order)
+        return F.when(day.between(0, 73048), F.struct(day.alias("day"), F.lit(form).alias("form")))
+
+    year_first, month_first, day_first = tried((0, 1, 2), "$1-$2-$3"), tried((2, 0, 1), "$2-$3-$1"), tried((2, 1, 0), "$3-$2-$1")
+    found = F.when(value.rlike(r"^\d{4}"), year_first).when(sign == "/", F.coalesce(month_first, day_first)).otherwise(F.coalesce(day_first, month_first))
+    text = F.transform(F.array(found), lambda f: F.when(f.isNotNull(), F.regexp_replace(written(f), F.lit(r"(\d+)-(\d+)-(\d+)"), f["form"])))[0]
+    return F.coalesce(F.replace(text, F.lit("-"), sign), value)
 
 
 def pseudonym_email(value: Column, key: str) -> Column:
@@ -191,10 +242,13 @@ def pseudonym_email(value: Column, key: str) -> Column:
 
 
 def pseudonym_secret(value: Column, key: str) -> Column:
-    """The name before the secret stays; the secret becomes hexadecimal digits of the same length."""
+    """The name before the secret and padding at its end stay; the rest becomes as many hexadecimal digits."""
     secret = F.regexp_extract(value, r"[^\x22']*$", 0)
-    name = F.substring(value, F.lit(1), F.length(value) - F.length(secret))
-    return F.concat(name, F.substring(F.repeat(keyed(key, F.lit("secret"), secret), 8), F.lit(1), F.length(secret)))
+    padding = F.regexp_extract(value, r"=*$", 0)
+    name = F.left(value, F.length(value) - F.length(secret))
+    size = F.length(secret) - F.length(padding)
+    digest = F.repeat(keyed(key, F.lit("secret"), secret), F.ceil(size / 64).cast("int"))
+    return F.concat(name, F.left(digest, size), padding)
 
 
 def pseudonym(value: Column, key: str) -> Column:
