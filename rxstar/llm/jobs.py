@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxstar.llm import language_id, language_model, mixing, neighbours, packing, pseudonyms, quality_rules, simhash
+from rxstar.llm import language_id, language_model, mixing, neighbours, packing, pseudonyms, quality_rules, simhash, token_counts, whitening
 from rxstar.sources.tables import table_path
 
 # Session setting that holds the secret key of the pseudonyms, and the key of sessions without one.
@@ -71,3 +71,13 @@ def pack_sequences(spark: SparkSession, location: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality measures and verdict."""
     return quality_rules.quality_report(corpus_table(spark, location, "documents"))
+
+
+def count_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's size in bytes and in tokens of the sentencepiece vocabulary."""
+    return token_counts.count_tokens(corpus_table(spark, location, "documents"), os.path.join(tokenizer_folder(), "piece_bpe_32k.model"))
+
+
+def whiten_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """All embeddings along their main components, scaled to unit variance."""
+    return whitening.whitening_report(corpus_table(spark, location, "embeddings"))
