@@ -28,6 +28,7 @@ OFFSET = 1_000_000
 LARGEST = 2.0**50  # entries beyond this many steps are taken as this many
 BLOCK_ROWS = 4096
 INNER_STEPS = 10
+TASK_BYTES = 64 * 1024 * 1024
 
 WHITENED_DDL = (
     "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
@@ -188,7 +189,9 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     n = int(sums[0])
     floor = np.array([s // n for s in sums[1:]], dtype=np.int64)
     over = np.array([s % n for s in sums[1:]], dtype=np.int64)
-    centred = whole.map(lambda x: (x - floor) - over / n).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every product reads all blocks, so they lie in few tasks that are worth starting.
+    tasks = max(spark.sparkContext.defaultParallelism, n * len(floor) * 8 // TASK_BYTES)
+    centred = whole.coalesce(tasks).map(lambda x: (x - floor) - over / n).persist(StorageLevel.MEMORY_AND_DISK)
     variance = float(add_up(centred, lambda c: np.square(c).sum())) / n
     values, directions = leading_eigenpairs(lambda w: add_up(centred, lambda c: c.T @ (c @ w)) / n, len(floor), components)
     varied = values > 1e-13 * len(floor) * variance
