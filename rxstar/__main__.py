@@ -14,11 +14,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from rxstar.plans import analytics, changes, ingestion, insights, reporting, streams, upkeep, views
+from rxstar.plans import analytics, changes, ingestion, insights, refresh, reporting, streams, upkeep, views
 from rxstar.plans.current import current_tables
 
 READING = [analytics, views, insights]
-MODULES = [*READING, ingestion, upkeep, changes, reporting, streams]
+MODULES = [*READING, ingestion, upkeep, changes, refresh, reporting, streams]
 
 
 def jobs() -> dict[str, object]:
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("location", nargs="?", help="folder holding one <table>.parquet per table")
     parser.add_argument("output", nargs="?", help="where to write the answer (Parquet, replaced)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="the date that a dashboard or trend job looks back from, as yyyy-mm-dd")
-    parser.add_argument("--current", action="store_true", help="read sales with the new, patched and deleted ones that earlier jobs wrote")
+    parser.add_argument("--current", action="store_true", help="read the tables as earlier jobs left them, not as stored")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()

@@ -196,7 +196,7 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 # Layout version of job outputs; a change of layout starts new output folders.
-OUTPUT_LAYOUT = "3"
+OUTPUT_LAYOUT = "4"
 
 
 def job_output_path(spark: SparkSession, job: str, location: str) -> str:

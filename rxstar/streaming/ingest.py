@@ -74,9 +74,10 @@ class SaleIngestStream:
         numbered = ingest.settle_numbers(evaluated, base)
         rows = numbered.withColumn("_new_id", F.when(F.col("accepted"), F.col("_max_id") + F.col("_rank")))
         write_table(rows.select(*LEDGER_COLUMNS), f"{self.ledger}/batch={batch_id}")
+        written = spark.read.parquet(f"{self.ledger}/batch={batch_id}")
+        write_table(as_sales(written.filter("accepted")), f"{self.out}/sale_records_appended/batch={batch_id}")
         # The batch's contribution to revenue per sale day, kept beside the ledger so the
         # daily totals are current after every batch, late sales included.
-        written = spark.read.parquet(f"{self.ledger}/batch={batch_id}")
         write_table(daily_partials(written), f"{self.out}/daily/batch={batch_id}")
         totals = written.filter("accepted").agg(
             (F.count(F.lit(1)) + accepted).alias("accepted"), F.greatest(F.max("_new_id"), F.lit(accepted_max)).cast("bigint").alias("max_id")
@@ -105,11 +106,15 @@ def ingest_stream_result(spark: SparkSession, out: str) -> DataFrame:
     return ledger.select("seq", "accepted", "reasons", *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in ingest.INGEST_COLUMNS])
 
 
-def appended_sales(spark: SparkSession, out: str) -> DataFrame:
-    """Accepted submissions as sales rows, each seq exactly once."""
-    ledger = spark.read.parquet(f"{out}/ledger").filter("accepted")
+def as_sales(accepted: DataFrame) -> DataFrame:
+    """Accepted ledger rows as rows of the sales table, with their `seq`."""
     # A ledger row's id is already final: its own id serves as the largest one, with rank 0 after it.
-    return ingest.accepted_sales(ledger.withColumns({"_max_id": F.col("_new_id"), "_rank": F.lit(0).cast("bigint")}))
+    return ingest.accepted_sales(accepted.withColumns({"_max_id": F.col("_new_id"), "_rank": F.lit(0).cast("bigint")}))
+
+
+def appended_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The sales that the stream added to the sales table, each seq exactly once."""
+    return spark.read.parquet(f"{out}/sale_records_appended").drop("batch")
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
