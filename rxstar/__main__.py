@@ -14,11 +14,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from rxstar.plans import analytics, changes, ingestion, insights, refresh, reporting, streams, studies, upkeep, views
+from rxstar.plans import analytics, changes, ingestion, insights, predictions, refresh, reporting, streams, studies, upkeep, views
 from rxstar.plans.current import current_tables
 
 READING = [analytics, views, insights]
-MODULES = [*READING, ingestion, upkeep, changes, refresh, reporting, streams, studies]
+MODULES = [*READING, ingestion, upkeep, changes, predictions, refresh, reporting, streams, studies]
 
 
 def jobs() -> dict[str, object]:

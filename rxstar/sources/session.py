@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +38,16 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
     """Set runtime SQL settings on a session."""
     for key, value in conf.items():
         spark.conf.set(key, value)
+
+
+SHIPPED: set[str] = set()  # applications whose workers have the package
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which need it for jobs with Python functions."""
+    context = spark.sparkContext
+    if context.applicationId not in SHIPPED:
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        archive = os.path.join(tempfile.mkdtemp(prefix="rxstar-package-"), "rxstar")
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        SHIPPED.add(context.applicationId)
