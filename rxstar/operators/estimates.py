@@ -41,7 +41,6 @@ def approx_order_value_quantiles(sales: DataFrame) -> DataFrame:
 # Candidate forecasters: the mean of the last k months before the forecast origin.
 CANDIDATE_WINDOWS = (1, 2, 3, 4, 6, 9, 12)
 HORIZON = 3
-BACKTEST_MONTHS = 6
 
 
 def monthly_units(sales: DataFrame, first: dt.date, stop: dt.date) -> DataFrame:
@@ -67,14 +66,14 @@ def _trailing_mean(k: int, lag: int) -> F.Column:
     return F.avg("units").over(w)
 
 
-def choose_window(history: DataFrame, cutoff: dt.date) -> int:
+def choose_window(history: DataFrame, start: dt.date, cutoff: dt.date) -> int:
     """Pick the trailing-mean window with the least absolute error when backtested on history.
 
-    Every target month of the last BACKTEST_MONTHS before the cutoff is forecast at each
-    horizon from data that precedes its origin; the errors of all products are summed per
-    candidate, and only that small table of sums reaches the driver.
+    Every month from `start` on that has the longest window before it, or the last one if none has, is
+    forecast at each horizon from data that precedes its origin; the errors of all products are summed
+    per candidate, and only that small table of sums reaches the driver.
     """
-    first_target = add_months(cutoff, -BACKTEST_MONTHS)
+    first_target = min(add_months(start, max(CANDIDATE_WINDOWS)), add_months(cutoff, -1))
     scored = []
     for k in CANDIDATE_WINDOWS:
         for h in range(1, HORIZON + 1):
@@ -89,12 +88,14 @@ def choose_window(history: DataFrame, cutoff: dt.date) -> int:
 def forecast_product_demand(sales: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1), history_start: dt.date | None = None) -> DataFrame:
     """Units forecast for the three months from `cutoff` for every product sold in the year before.
 
-    The model is a trailing mean whose window is learned by backtesting on months before the
-    cutoff; nothing from the cutoff on is read.
+    The model is a trailing mean whose window is learned by backtesting on all months before the
+    cutoff, or those from `history_start` on; nothing from the cutoff on is read.
     """
-    start = history_start or add_months(cutoff, -24)
+    first = history_start or active_sales(sales).agg(F.to_date(F.min("sale_date"))).first()[0] or cutoff
+    # The last year must be covered, for which products to forecast.
+    start = min(first.replace(day=1), add_months(cutoff, -12))
     history = monthly_units(sales, start, cutoff)
-    k = choose_window(history, cutoff)
+    k = choose_window(history, first, cutoff)
     last_year = add_months(cutoff, -12)
     recent = history.filter(F.col("month") >= F.lit(add_months(cutoff, -k)))
     level = recent.groupBy("product_id").agg(F.avg("units").alias("level"))

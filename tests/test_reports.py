@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from rxstar.operators import reports
-from rxstar.plans import views
+from rxstar.plans import reporting, views
 from tests.frames import d, table, ts
 
 
@@ -64,3 +64,20 @@ def test_purge_defaults_to_the_whole_manifest(spark, data_root, scratch_dir):
     assert all(r.generated_by_user_id != 13 for r in kept)
     refused = spark.read.parquet(os.path.join(scratch_dir, "refused_ids")).count()
     assert refused == len(kept)
+
+
+def test_reports_are_named_timed_and_recorded_on_their_own(spark, data_root, scratch_dir):
+    now = dt.datetime(2025, 7, 1, 12, 30)
+    answer = {r.id: r for r in reporting.generate_reports(spark, os.path.join(data_root, "sf0.1"), scratch_dir, now).collect()}
+    manifest = {r.id: r for r in spark.read.parquet(os.path.join(scratch_dir, "report_generations")).collect()}
+    durations = set()
+    for report_id, r in answer.items():
+        row = manifest[report_id]
+        assert (row.status, row.total_records, row.error_message) == (r.status, r.total_records, r.error)
+        if r.status == "completed":
+            assert os.path.basename(row.file_path) == f"{row.report_type.strip().lower()}_{report_id}_20250701_123000"
+            parts = [os.path.join(row.file_path, f) for f in os.listdir(row.file_path) if f.startswith("part-")]
+            assert row.file_size == sum(map(os.path.getsize, parts))
+            assert spark.read.option("header", True).csv(row.file_path).count() == r.total_records
+            durations.add(row.generation_duration)
+    assert len(durations) > 1 and min(durations) > 0
