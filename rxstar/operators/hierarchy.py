@@ -1,9 +1,9 @@
 """Roll-ups along parent links: the category tree and the reporting line of staff.
 
-A walk follows parent links from every node with a recursive CTE, carrying the nodes
-visited so far so that it never revisits one: a loop stops the walk (and is reported),
-and a link to a missing row simply ends it. The tables walked are dimensions (categories,
-users), and the per-node revenues are aggregated from sales before they meet the walk.
+Ancestors are found by pointer doubling: each round doubles how far up every node has looked, so a tree
+of depth 1000 takes ten rounds. A loop ends once its nodes have all been seen (and is reported), and a
+link to a missing row ends the line. The tables walked are dimensions (categories, users), and the
+per-node revenues are aggregated from sales before they meet them.
 """
 
 from __future__ import annotations
@@ -14,54 +14,49 @@ from pyspark.sql import functions as F
 from rxstar.functions.columns import MONEY_SUM, active_sales, zero_sum
 from rxstar.sources.tables import shared_root
 
-_WALK_SQL = """
-WITH RECURSIVE walk(start, node, next, depth, path) MAX RECURSION LEVEL {levels} AS (
-  SELECT id, id, parent, 0, array(id) FROM {nodes}
-  UNION ALL
-  SELECT w.start, n.id, n.parent, w.depth + 1, concat(w.path, array(n.id))
-  FROM walk w JOIN {nodes} n ON n.id = w.next
-  WHERE NOT array_contains(w.path, n.id)
-)
-SELECT start, node, next, depth, path FROM walk
-"""
-
 
-def ancestor_walk(nodes: DataFrame) -> DataFrame:
-    """Every step of the walk up from each node of (id, parent): (start, node, next, depth, path).
-
-    A walk never revisits a node, so it has at most as many steps as there are nodes; that
-    count bounds the recursion. The walk holds one row per (node, ancestor), more than the
-    default cap on recursive rows for a large staff table, so the cap is lifted while the
-    walk is computed and checkpointed to the shared checkpoint folder, then restored.
-    """
-    spark = nodes.sparkSession
-    shared_root(spark)
-    pairs = nodes.select("id", "parent")
-    levels = pairs.count() + 1
-    key = "spark.sql.cteRecursionRowLimit"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "-1")
-    try:
-        return spark.sql(_WALK_SQL.replace("{levels}", str(levels)), nodes=pairs).checkpoint(eager=True)
-    finally:
-        spark.conf.set(key, previous)
-
-
-def walk_summary(walk: DataFrame) -> DataFrame:
-    """Per start node: depth (ancestors reached), root (last node reached) and whether it looped."""
-    last = walk.groupBy("start").agg(F.max_by(F.struct("node", "next", "path", "depth"), "depth").alias("last"))
-    looped = F.col("last.next").isNotNull() & F.array_contains(F.col("last.path"), F.col("last.next"))
-    return last.select(
-        F.col("start").alias("id"),
-        looped.alias("looped"),
-        F.when(~looped, F.col("last.depth")).cast("int").alias("depth"),
-        F.when(~looped, F.col("last.node")).alias("root_id"),
+def parent_links(nodes: DataFrame) -> DataFrame:
+    """(start, node): the parent of each node of (id, parent) whose parent exists."""
+    known = nodes.select(F.col("id").alias("node"))
+    return nodes.select(F.col("id").alias("start"), F.col("parent").alias("node")).join(known, "node", "left_semi").select("start", "node")
+
+
+def ancestors(links: DataFrame) -> DataFrame:
+    """(start, node, depth): every other node above each node, and how many links lie between them."""
+    shared_root(links.sparkSession)
+    jumps = links.checkpoint()  # to the node `span` links above
+    found = jumps.filter("start != node").withColumn("depth", F.lit(1)).checkpoint()
+    span, count = 1, found.count()
+    while True:
+        above = found.select(F.col("start").alias("node"), F.col("node").alias("_above"), "depth")
+        further = jumps.join(above, "node").select("start", F.col("_above").alias("node"), (F.col("depth") + span).alias("depth"))
+        found = found.unionByName(further.filter("start != node")).groupBy("start", "node").agg(F.min("depth").alias("depth")).checkpoint()
+        before, count = count, found.count()
+        if count == before:
+            return found
+        following = jumps.select(F.col("start").alias("node"), F.col("node").alias("_above"))
+        jumps = jumps.join(following, "node").select("start", F.col("_above").alias("node")).checkpoint()
+        span *= 2
+
+
+def line_summary(nodes: DataFrame, links: DataFrame, above: DataFrame) -> DataFrame:
+    """Per node: its depth and the root of its tree, both null where the way up never ends."""
+    circle = links.filter("start = node").select("start").union(
+        links.join(above.select(F.col("start").alias("node"), F.col("node").alias("start")), ["start", "node"]).select("start")
+    ).distinct()
+    looped = circle.union(above.join(circle.select(F.col("start").alias("node")), "node", "left_semi").select("start")).distinct()
+    top = above.groupBy("start").agg(F.max("depth").alias("depth"), F.max_by("node", "depth").alias("root_id"))
+    ids = nodes.select(F.col("id").alias("start")).join(looped.withColumn("_looped", F.lit(True)), "start", "left").join(top, "start", "left")
+    ends = F.col("_looped").isNull()
+    return ids.select(
+        F.col("start").alias("id"), F.when(ends, F.coalesce("depth", F.lit(0))).cast("int").alias("depth"),
+        F.when(ends, F.coalesce("root_id", "start")).alias("root_id"),
     )
 
 
-def descendant_totals(walk: DataFrame, own: DataFrame) -> DataFrame:
+def descendant_totals(above: DataFrame, own: DataFrame) -> DataFrame:
     """Per node: count and summed `own_revenue` of every node having it as an ancestor."""
-    below = walk.filter(F.col("depth") >= 1).select(F.col("node").alias("id"), F.col("start").alias("member"))
+    below = above.select(F.col("node").alias("id"), F.col("start").alias("member"))
     return below.join(own.select(F.col("id").alias("member"), F.col("own_revenue").alias("_r")), "member", "left").groupBy(
         "id"
     ).agg(F.count(F.lit(1)).alias("members"), F.sum("_r").cast(MONEY_SUM).alias("members_revenue"))
@@ -75,9 +70,10 @@ def category_rollup(categories: DataFrame, products: DataFrame, sales: DataFrame
     ).groupBy("id").agg(F.sum("_r").cast(MONEY_SUM).alias("own_revenue"))
     nodes = categories.select("id", F.col("parent_id").alias("parent"))
     own = nodes.select("id").join(per_category, "id", "left").select("id", zero_sum(F.col("own_revenue")).alias("own_revenue"))
-    walk = ancestor_walk(nodes)
-    summary = walk_summary(walk)
-    below = descendant_totals(walk, own)
+    links = parent_links(nodes)
+    above = ancestors(links)
+    summary = line_summary(nodes, links, above)
+    below = descendant_totals(above, own)
     return own.join(summary, "id", "left").join(below, "id", "left").select(
         F.col("id").alias("category_id"),
         "depth",
@@ -97,9 +93,10 @@ def manager_rollup(users: DataFrame, sales: DataFrame) -> DataFrame:
     )
     nodes = users.select("id", F.col("manager_id").alias("parent"))
     own = nodes.select("id").join(per_rep, "id", "left").select("id", zero_sum(F.col("own_revenue")).alias("own_revenue"))
-    walk = ancestor_walk(nodes)
-    summary = walk_summary(walk)
-    below = descendant_totals(walk, own)
+    links = parent_links(nodes)
+    above = ancestors(links)
+    summary = line_summary(nodes, links, above)
+    below = descendant_totals(above, own)
     return own.join(summary, "id", "left").join(below, "id", "left").select(
         F.col("id").alias("user_id"),
         "depth",

@@ -12,6 +12,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Declared schemas of the stored extracts and raw inputs, as Spark DDL.
@@ -112,22 +113,29 @@ ENUM_COLUMNS = {
 }
 
 
+def scan_ranges(name: str, low: object, high: object, partitions: int) -> dict[str, str]:
+    """JDBC options that split a scan into ranges of the table's first column, a number or a date.
+
+    Without bounds (an empty table) the scan is left whole.
+    """
+    if low is None or high is None:
+        return {}
+    return {"partitionColumn": schema_of(name).fieldNames()[0], "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(partitions)}
+
+
 def load_table_jdbc(
     spark: SparkSession, url: str, name: str, properties: dict[str, str], partitions: int = 64
 ) -> DataFrame:
     """Typed parallel scan of one table of the operational database over JDBC.
 
-    The read is split into `partitions` ranges of `id` between its current minimum and
-    maximum (fetched with one small pushed-down query), so executors read in parallel.
+    The read is split into `partitions` ranges of the table's first column between its current
+    minimum and maximum (fetched with one small pushed-down query), so executors read in parallel.
     Columns are cast to the declared types and enum text is lower-cased.
     """
-    from pyspark.sql import functions as F
-
-    bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b", properties=properties).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    raw = spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
-                          numPartitions=partitions, properties=properties)
     schema = schema_of(name)
+    key = schema.fieldNames()[0]
+    low, high = spark.read.jdbc(url, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) b", properties=properties).first()
+    raw = spark.read.options(url=url, dbtable=name, **properties, **scan_ranges(name, low, high, partitions)).format("jdbc").load()
     enums = set(ENUM_COLUMNS.get(name, []))
     cols = []
     for field in schema.fields:

@@ -70,3 +70,14 @@ def test_reporting_line_deeper_than_the_default_recursion_cap(spark):
     ])
     got = {r.user_id: r for r in hierarchy.manager_rollup(users, sales).collect()}
     assert (got[120].depth, got[1].team_size, got[1].team_revenue) == (119, 119, d("5.00"))
+
+
+def test_depth_takes_few_rounds(spark, monkeypatch):
+    # Made-up chain of 1000 nodes.
+    links = spark.createDataFrame([(i, i - 1) for i in range(1, 1000)], "start bigint, node bigint")
+    rounds = []
+    count = type(links).count
+    monkeypatch.setattr(type(links), "count", lambda df: rounds.append(1) or count(df))
+    above = hierarchy.ancestors(links)
+    assert len(rounds) <= 12
+    assert above.filter("depth != start - node").isEmpty() and count(above) == 999 * 1000 // 2

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
-from rxstar.sources.tables import SCHEMAS_DDL, job_output_path, load_table, schema_of
+from rxstar.sources.tables import SCHEMAS_DDL, job_output_path, load_table, scan_ranges, schema_of
 
 
 def test_every_table_has_a_declared_schema(spark):
@@ -45,3 +46,12 @@ def test_command_line_runs_a_job(spark, data_root, scratch_dir, capsys):
     target = os.path.join(scratch_dir, "answer")
     main(["monthly_revenue", os.path.join(data_root, "sf0.001"), target])
     assert spark.read.parquet(target).count() > 0
+
+
+def test_database_scans_are_split_by_a_number_or_a_date():
+    for name in SCHEMAS_DDL:
+        column = scan_ranges(name, 1, 9, 4)["partitionColumn"]
+        assert schema_of(name)[column].dataType.typeName() in ("long", "date"), name
+    assert scan_ranges("product_quotas", 3, 900, 64) == {"partitionColumn": "product_id", "lowerBound": "3", "upperBound": "900", "numPartitions": "64"}
+    assert scan_ranges("competitor_revenue", dt.date(2023, 1, 1), dt.date(2025, 6, 1), 8)["lowerBound"] == "2023-01-01"
+    assert scan_ranges("products", None, None, 8) == {}
