@@ -38,16 +38,17 @@ def sales_performance(
     as_of: dt.date = dt.date(2025, 6, 30),
     k: int = 5,
 ) -> DataFrame:
-    """Revenue per period, total and growth, and top products and pharmacies for one range."""
+    """Revenue per period, total and growth, and top products and pharmacies for one range, from one scan."""
     start, end = perf.resolve_range(period, start, end, as_of)
-    periods = perf.sales_by_period(sales, period, start, end, as_of)
+    sums = perf.range_sums(sales, period, start, end)
+    periods = perf.with_average(sums["period_start"])
     growth = perf.latest_period_growth(periods, compare_previous)
     return combine_single_rows(
         packed(periods, "period_start", ["period_start", "revenue", "quantity", "orders", "average_order_value"], "periods"),
         growth,
-        packed(perf.top_products(sales, products, start, end, k), "rank",
+        packed(perf.best_products(sums["product_id"], products, k), "rank",
                ["product_id", "name", "code", "revenue", "quantity"], "top_products"),
-        packed(perf.top_pharmacies(sales, pharmacies, start, end, k), "rank",
+        packed(perf.best_pharmacies(sums["pharmacy_id"], pharmacies, k), "rank",
                ["pharmacy_id", "name", "location", "revenue", "orders"], "top_pharmacies"),
     ).select("periods", "total_revenue", "growth_rate", "top_products", "top_pharmacies")
 
@@ -56,8 +57,8 @@ def dashboard_summary(
     sales: DataFrame, products: DataFrame, pharmacies: DataFrame, as_of: dt.date = dt.date(2025, 6, 30), days: int = 30
 ) -> DataFrame:
     """The dashboard as one row: comparison, active pharmacies, top products, recent sales,
-    monthly revenue and alerts."""
-    comparison = dash.period_comparison(sales, as_of, days)
+    monthly revenue and alerts. One scan gives all sums, a second one the recent sales."""
+    comparison, per_product, monthly = dash.dashboard_sums(sales, as_of, days)
     counts = dash.dimension_counts(pharmacies, products).select("active_pharmacies")
     alerts = dash.sales_alerts(comparison).withColumn(
         "order", F.when(F.col("alert") == dash.REVENUE_ALERT, F.lit(0)).otherwise(F.lit(1))
@@ -69,8 +70,8 @@ def dashboard_summary(
     return combine_single_rows(
         comparison,
         counts,
-        packed(dash.dashboard_top_products(sales, products, as_of, days), "rank", ["product_id", "name", "revenue"], "top_products"),
+        packed(dash.best_products(per_product, products), "rank", ["product_id", "name", "revenue"], "top_products"),
         recent_packed,
-        packed(dash.monthly_revenue(sales, as_of), "month", ["month", "revenue"], "monthly_revenue"),
+        packed(monthly, "month", ["month", "revenue"], "monthly_revenue"),
         alerts.agg(F.transform(F.sort_array(F.collect_list(F.struct("order", "alert"))), lambda e: e["alert"]).alias("alerts")),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxstar.functions.columns import (
@@ -23,7 +23,9 @@ from rxstar.functions.columns import (
 )
 from rxstar.functions.frames import combine_single_rows
 from rxstar.functions.periods import add_months, month_start
+from rxstar.sources.tables import shared_root
 
+MONTHLY_DAYS = 180  # look-back of the revenue per month
 REVENUE_ALERT = "Revenue declined by more than 10% compared to previous period"
 ORDERS_ALERT = "Order volume is significantly lower than previous period"
 
@@ -33,24 +35,30 @@ SEASONS = ["Verão", "Outono", "Inverno", "Primavera"]
 UNKNOWN_PRODUCT = "Desconhecido"
 
 
-def period_comparison(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
-    """Revenue and orders of [as_of - days, as_of] against the `days` before, in one scan.
-
-    Growth is (current - previous) / previous * 100, or 0 when previous <= 0.
-    """
+def comparison_days(as_of: dt.date, days: int) -> tuple[dt.date, dt.date]:
+    """The first days of the previous and of the current period."""
     if not 1 <= days <= 365:
         raise ValueError("days must be between 1 and 365")
     split = as_of - dt.timedelta(days=days)
-    first = split - dt.timedelta(days=days)
+    return split - dt.timedelta(days=days), split
+
+
+def comparison_sums(as_of: dt.date, days: int) -> list[Column]:
+    """Revenue and orders of [as_of - days, as_of] and of the `days` before."""
+    first, split = comparison_days(as_of, days)
     sd = F.col("sale_date")
-    window = active_sales(sales).filter((sd >= day_start(first)) & (sd <= day_start(as_of)))
-    is_current = sd >= day_start(split)
-    totals = window.agg(
-        zero_sum(F.sum(F.when(is_current, F.col("final_amount")))).alias("current_revenue"),
-        zero_sum(F.sum(F.when(~is_current, F.col("final_amount")))).alias("previous_revenue"),
-        F.count_if(is_current).alias("current_orders"),
-        F.count_if(~is_current).alias("previous_orders"),
-    )
+    current = (sd >= day_start(split)) & (sd <= day_start(as_of))
+    previous = (sd >= day_start(first)) & (sd < day_start(split))
+    return [
+        zero_sum(F.sum(F.when(current, F.col("final_amount")))).alias("current_revenue"),
+        zero_sum(F.sum(F.when(previous, F.col("final_amount")))).alias("previous_revenue"),
+        F.count_if(current).alias("current_orders"),
+        F.count_if(previous).alias("previous_orders"),
+    ]
+
+
+def with_growth(totals: DataFrame) -> DataFrame:
+    """Growth is (current - previous) / previous * 100, or 0 when previous <= 0."""
     return totals.select(
         "current_revenue",
         "previous_revenue",
@@ -61,6 +69,34 @@ def period_comparison(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataF
     )
 
 
+def period_comparison(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Revenue and orders of [as_of - days, as_of] against the `days` before, in one scan."""
+    first, _ = comparison_days(as_of, days)
+    window = active_sales(sales).filter((F.col("sale_date") >= day_start(first)) & (F.col("sale_date") <= day_start(as_of)))
+    return with_growth(window.agg(*comparison_sums(as_of, days)))
+
+
+def dashboard_sums(sales: DataFrame, as_of: dt.date, days: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The period comparison, revenue per product and revenue per month of a dashboard, from one scan."""
+    first, split = comparison_days(as_of, days)
+    since = as_of - dt.timedelta(days=MONTHLY_DAYS)
+    rows = active_sales(sales).filter(F.col("sale_date") >= day_start(min(first, since))).withColumn("month", F.date_format("sale_date", "yyyy-MM"))
+    shown = {"product_id": F.col("sale_date") >= day_start(split), "month": F.col("sale_date") >= day_start(since)}
+    sums = [F.sum(F.when(cond, F.col("final_amount"))).cast(MONEY_SUM).alias(f"{key}_revenue") for key, cond in shown.items()]
+    counts = [F.count_if(cond).alias(f"{key}_count") for key, cond in shown.items()]
+    shared_root(sales.sparkSession)
+    grouped = rows.groupingSets([["product_id"], ["month"]], "product_id", "month").agg(
+        *comparison_sums(as_of, days), *sums, *counts, F.grouping("product_id").alias("_by_month")
+    ).checkpoint()
+    by_month = grouped.filter("_by_month = 1")
+    totals = by_month.agg(*[
+        (zero_sum(F.sum(c)).cast(MONEY_SUM) if c.endswith("revenue") else F.coalesce(F.sum(c), F.lit(0))).alias(c)
+        for c in ("current_revenue", "previous_revenue", "current_orders", "previous_orders")
+    ])
+    per_product = grouped.filter("_by_month = 0 and product_id_count > 0").select("product_id", F.col("product_id_revenue").alias("revenue"))
+    return with_growth(totals), per_product, by_month.filter("month_count > 0").select("month", F.col("month_revenue").alias("revenue"))
+
+
 def sales_alerts(comparison: DataFrame) -> DataFrame:
     """Zero to two alerts over a period comparison: revenue growth < -10, orders < 80% of before."""
     alerts = F.array(
@@ -78,7 +114,7 @@ def sales_alerts(comparison: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Revenue per yyyy-MM from as_of - 180 days onwards, with no upper bound."""
-    since = as_of - dt.timedelta(days=180)
+    since = as_of - dt.timedelta(days=MONTHLY_DAYS)
     recent = active_sales(sales).filter(F.col("sale_date") >= day_start(since))
     return recent.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
         F.sum("final_amount").cast(MONEY_SUM).alias("revenue")
@@ -93,10 +129,15 @@ def dashboard_top_products(sales: DataFrame, products: DataFrame, as_of: dt.date
         .filter(F.col("sale_date") >= day_start(since))
         .groupBy("product_id")
         .agg(F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
-        .join(products.select(F.col("id").alias("product_id"), "name"), "product_id", "inner")
     )
+    return best_products(per_product, products, k)
+
+
+def best_products(per_product: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """The k products with most revenue among their sums."""
     order = [F.desc("revenue"), F.asc("product_id")]
-    top = per_product.orderBy(*order).limit(k)
+    named = per_product.join(products.select(F.col("id").alias("product_id"), "name"), "product_id", "inner")
+    top = named.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_id", "name", "revenue"
     )

@@ -22,7 +22,7 @@ from rxstar.functions.columns import (
     zero_sum,
 )
 from rxstar.functions.periods import bucket_start, performance_start
-
+from rxstar.sources.tables import shared_root
 
 def sales_in_range(
     sales: DataFrame, start: dt.date | None = None, end: dt.date | None = None, include_end_day: bool = False
@@ -62,15 +62,29 @@ def sales_by_period(
     """
     start, end = resolve_range(period, start, end, as_of)
     in_range = sales_in_range(sales, start, end)
-    return (
-        in_range.groupBy(bucket_start(F.col("sale_date"), period).alias("period_start"))
-        .agg(
-            F.sum("final_amount").cast(MONEY_SUM).alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.count(F.lit(1)).alias("orders"),
-        )
-        .withColumn("average_order_value", F.col("revenue").cast("double") / F.col("orders"))
-    )
+    return with_average(in_range.groupBy(bucket_start(F.col("sale_date"), period).alias("period_start")).agg(*sale_sums()))
+
+
+def sale_sums() -> list[Column]:
+    """Revenue, units and orders of a group of sales."""
+    return [
+        F.sum("final_amount").cast(MONEY_SUM).alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).alias("orders"),
+    ]
+
+
+def with_average(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("average_order_value", F.col("revenue").cast("double") / F.col("orders"))
+
+
+def range_sums(sales: DataFrame, period: str, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+    """Sums per `period_start`, per `product_id` and per `pharmacy_id`, from one scan of the range."""
+    keys = ["period_start", "product_id", "pharmacy_id"]
+    rows = sales_in_range(sales, start, end).withColumn("period_start", bucket_start(F.col("sale_date"), period))
+    shared_root(sales.sparkSession)
+    sums = rows.groupingSets([[k] for k in keys], *keys).agg(*sale_sums(), *[F.grouping(k).alias(f"_not_{k}") for k in keys]).checkpoint()
+    return {k: sums.filter(F.col(f"_not_{k}") == 0).select(k, "revenue", "quantity", "orders") for k in keys}
 
 
 def latest_period_growth(periods: DataFrame, compare_previous: bool = True) -> DataFrame:
@@ -101,11 +115,11 @@ def top_products(
     sales: DataFrame, products: DataFrame, start: dt.date | None, end: dt.date | None, k: int = 5
 ) -> DataFrame:
     """The k products with most revenue in range, grouped by product id; ties by ascending id."""
-    per_product = (
-        sales_in_range(sales, start, end)
-        .groupBy("product_id")
-        .agg(F.sum("final_amount").cast(MONEY_SUM).alias("revenue"), F.sum("quantity").cast("bigint").alias("quantity"))
-    )
+    return best_products(sales_in_range(sales, start, end).groupBy("product_id").agg(*sale_sums()), products, k)
+
+
+def best_products(per_product: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The k products with most revenue among their sums."""
     labelled = per_product.join(
         products.select(F.col("id").alias("product_id"), "name", "code"), "product_id", "inner"
     )
@@ -117,11 +131,11 @@ def top_pharmacies(
     sales: DataFrame, pharmacies: DataFrame, start: dt.date | None, end: dt.date | None, k: int = 5
 ) -> DataFrame:
     """The k pharmacies with most revenue in range; location is the city as stored."""
-    per_pharmacy = (
-        sales_in_range(sales, start, end)
-        .groupBy("pharmacy_id")
-        .agg(F.sum("final_amount").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders"))
-    )
+    return best_pharmacies(sales_in_range(sales, start, end).groupBy("pharmacy_id").agg(*sale_sums()), pharmacies, k)
+
+
+def best_pharmacies(per_pharmacy: DataFrame, pharmacies: DataFrame, k: int) -> DataFrame:
+    """The k pharmacies with most revenue among their sums."""
     labelled = per_pharmacy.join(
         pharmacies.select(F.col("id").alias("pharmacy_id"), "name", F.col("city").alias("location")),
         "pharmacy_id",

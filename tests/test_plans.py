@@ -11,6 +11,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxstar.functions.frames import with_positions
 from rxstar.operators import ingest, maintenance, metrics, performance, sales_views
@@ -112,7 +113,7 @@ def test_report_csv_round_trip(spark, data_root, scratch_dir):
     location = os.path.join(data_root, "sf0.01")
     outcome = {r.id: r for r in reporting.generate_reports(spark, location, output=scratch_dir).collect()}
     manifest = spark.read.parquet(os.path.join(scratch_dir, "report_generations"))
-    for row in manifest.filter("status = 'completed' AND file_path LIKE '%report_file=%'").collect():
+    for row in manifest.filter("status = 'completed' AND file_path LIKE '%/files/%'").collect():
         if row.id not in outcome:
             continue
         back = spark.read.option("header", True).csv(row.file_path)
@@ -193,6 +194,29 @@ def test_jobs_read_sales_as_earlier_jobs_left_them(spark, scratch_dir):
     assert analytics.sales_by_period(spark, scratch_dir).first().revenue == 30
 
 
+def test_composite_answers_read_sales_once(spark, data_root):
+    location = os.path.join(data_root, "sf0.001")
+    # All sums come from one aggregation that is stored before the plan is built; only recent sales are read again.
+    assert plan_text(analytics.sales_performance(spark, location)).count("final_amount") == 0
+    summary = plan_text(analytics.dashboard_summary(spark, location))
+    assert len([line for line in summary.splitlines() if line.startswith("ReadSchema") and "final_amount" in line]) == 1
+
+
+def test_a_page_reads_only_its_days(spark, data_root, monkeypatch):
+    sales = Tables(spark, os.path.join(data_root, "sf0.01")).sale_records
+    sorted_rows = []
+    positions = sales_views.with_positions
+    monkeypatch.setattr(sales_views, "with_positions", lambda df, *a: sorted_rows.append(df.count()) or positions(df, *a))
+    filtered = sales_views.filter_sales(sales)
+    page = sales_views.paginate(filtered, sales_views.sales_listing_order(), 3000, 50).first()
+    assert len(page.ids) == 50 and sorted_rows[0] < filtered.count() / 10
+    undated = sales.withColumn("created_at", F.when(F.col("id") % 3 > 0, F.col("created_at")))
+    listed = [r.id for r in sorted(undated.select("id", "created_at").collect(), key=lambda r: (r.created_at is None, r.created_at and -r.created_at.timestamp(), r.id))]
+    for skip in (0, undated.filter("created_at is not null").count() - 20, len(listed) - 10, len(listed) + 5):
+        assert sales_views.paginate(undated, sales_views.sales_listing_order(), skip, 40).first().ids == listed[skip : skip + 40]
+    assert tuple(sales_views.paginate(sales.limit(0), sales_views.sales_listing_order()).first()) == ([], 0, 1, 100, 0)
+
+
 def test_recommended_settings_scale_with_input():
     from rxstar.sources.session import recommended_conf
 
