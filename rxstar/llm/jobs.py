@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxstar.llm import language_id, language_model, mixing, neighbours, packing, pseudonyms, quality_rules, simhash, token_counts, whitening
-from rxstar.sources.tables import table_path
+from rxstar.sources.session import ship_package
+from rxstar.sources.storage import read_if_exists
+from rxstar.sources.tables import output_path, table_path
 
-# Session setting that holds the secret key of the pseudonyms, and the key of sessions without one.
 KEY_SETTING = "spark.rxstar.pseudonymKey"
-EXAMPLE_KEY = "example key, not secret"
 
 
 def corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(location, name))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, EXAMPLE_KEY)
+    """The secret key of the pseudonyms: the session's setting.
+
+    Without one, a random key is made on first use and kept in the shared folder, so that all jobs with
+    that folder give the same pseudonyms and nobody else can undo them.
+    """
+    path = output_path(spark, "pseudonym_key")
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key and read_if_exists(spark, path) is None:
+        spark.range(1).select(F.lit(secrets.token_hex(32)).alias("key")).write.mode("ignore").parquet(path)
+    return key or spark.read.parquet(path).first()["key"]
 
 
 def tokenizer_folder() -> str:

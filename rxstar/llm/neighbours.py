@@ -154,7 +154,7 @@ def search_shard(count: int):
         for at in range(0, len(queries), BATCH):
             nodes, _ = beam_search(small, graph, small_queries[at : at + BATCH], start, SEARCH_BEAM)
             for query_id, query, found in zip(asked["query_id"].to_pylist()[at : at + BATCH], queries[at : at + BATCH], nodes):
-                near = np.array(list(dict.fromkeys(found[found >= 0].tolist()))[: 4 * count])
+                near = np.unique(found[found >= 0])
                 scores = (vectors[near] * query).sum(axis=1) / (np.linalg.norm(vectors[near], axis=1) * np.linalg.norm(query))
                 hits = [(-s, i) for s, node in zip(scores.tolist(), near) for i in ids[node] if i != query_id]
                 rows += [(query_id, i, -s) for s, i in sorted(hits)[:count]]

@@ -1,10 +1,10 @@
 """Replacing personal data with keyed pseudonyms of the same format.
 
-Card numbers, telephone numbers, social security numbers, IPv4 addresses and dates are
-recognised by pattern, validated, and permuted by a Feistel network within the valid values of
+Card numbers, bank accounts, telephone numbers, social security numbers, IPv4 addresses and dates
+are recognised by pattern, validated, and permuted by a Feistel network within the valid values of
 their format: a card number becomes another with a right check digit, a date another date.
 Equal values get equal pseudonyms in all documents and different values different ones. E-mail
-addresses and secret tokens have no small set of valid values; they get a keyed digest of the
+addresses, IPv6 addresses and secret tokens have no small set of valid values; they get a keyed digest of the
 same shape. Everything runs as Spark expressions.
 
 No pattern can tell a card number from other digits, as that takes its check digit. So the places
@@ -27,13 +27,23 @@ COUNTED = "|".join(rf"(?:{codes})(?:[ .\-]?\(0\))?(?:{NEXT_DIGIT}){{{count}}}(?!
 # Sixteen digits after a plus sign are a card number, as telephone numbers have fifteen at most.
 ABROAD = rf"(?<![\d+])\+(?!(?:\d{{4}}[ \-]?){{3}}\d{{4}})(?:{COUNTED}|{COUNTRY}(?:{NEXT_DIGIT}){{5,12}}(?!\d))"
 
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+SECRET_NAME = r"(?:token|secret|password|passwd|api[_\-]?key|access[_\-]?key)[\x22']?\s{0,3}[=:]\s{0,3}"
+# A secret without quotes holds a letter and a digit, which words after a colon don't.
+MIXED = r"(?=[A-Za-z+/_\-.=]*\d)(?=[0-9+/_\-.=]*[A-Za-z])"
+HEX = "[0-9A-Fa-f]{1,4}"
+
 # Java patterns of the values to look for; they are tried in this order at each place of a text.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[A-Za-z0-9._%+\-]{0,62}[A-Za-z0-9_%+\-])?@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"(?i:(?:token|secret|password|passwd|api[_\-]?key|access[_\-]?key)[\x22']?\s{0,3}[=:]\s{0,3}[\x22'])[A-Za-z0-9+/_\-.=]{8,}+(?=[\x22'])",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[A-Za-z0-9._%+\-]{0,62}[A-Za-z0-9_%+\-])?@(?:[\p{L}0-9\-]{1,63}\.){1,8}[\p{L}]{2,24}",
+    "secret": rf"(?i:{SECRET_NAME}[\x22'])[A-Za-z0-9+/_\-.=]{{8,}}+(?=[\x22'])",
+    "bare_secret": rf"(?i:{SECRET_NAME}|(?<!\w)bearer\s{{1,3}}){MIXED}[A-Za-z0-9+/_\-.=]{{7,}}[A-Za-z0-9+/_\-=]|(?<!\w)A[KS]IA[0-9A-Z]{{16}}(?!\w)",
+    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}:(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:])",
+    "worded_date": rf"(?<![\w.])(?:\d{{1,2}} (?:{MONTHS})|(?:{MONTHS}) \d{{1,2}},) \d{{4}}(?!\w)",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "date": r"(?<![\d\-/])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}-\d{1,2}-\d{4}|(?<!\d\.)\d{1,2}\.\d{1,2}\.\d{4}(?!\.\d))(?![\d\-/])",
-    "ssn": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
+    "ssn": r"(?<![\d\-])(?:\d{3}-\d{2}-\d{4}|(?<!\d )\d{3} \d{2} \d{4}(?! \d))(?![\d\-])",
     "phone": r"(?<![\d+])(?:(?:(?:\+?1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]?)\d{3}[ .\-]?\d{4}|[2-9]\d{2}[ .\-]\d{3}[ .\-]\d{4}|(?<!\d\.)1?[2-9]\d{9}(?!\.\d))(?!\d)|" + ABROAD,
 }
 
@@ -41,9 +51,10 @@ PATTERNS = {
 MARK = "\x1a"
 LENGTHS = dict(zip(range(13, 20), "abcdefg"))
 MARKED_CARD = "|".join(rf"\x1a{letter}\d(?:[ \-]?(?:\x1a[a-g])?\d){{{length - 1}}}" for length, letter in LENGTHS.items())
-# All kinds but the first two begin with a digit, a plus sign or a parenthesis, which is quick to see.
+LETTERED = "|".join(PATTERNS[kind] for kind in ("email", "secret", "bare_secret", "account", "ipv6", "worded_date"))
+# The other kinds begin with a digit, a plus sign or a parenthesis, which is quick to see.
 NUMBERS = "|".join(PATTERNS[kind] for kind in ("ip", "date", "ssn", "phone"))
-ANY = rf"{PATTERNS['email']}|{PATTERNS['secret']}|(?=[\d+(])(?:{NUMBERS})|(?=\x1a)(?:\x1a\x1a|{MARKED_CARD})"
+ANY = rf"{LETTERED}|(?=[\d+(])(?:{NUMBERS})|(?=\x1a)(?:\x1a\x1a|{MARKED_CARD})"
 
 # How card numbers are grouped. Among other digits they must also begin like an issuer's number.
 GROUPINGS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 3, 3, 3), (4, 4, 5), (8, 8), (4, 4, 4, 4, 3), (6, 13), (4, 4, 4, 4, 2), (4, 4, 4, 4, 1)]
@@ -53,7 +64,7 @@ CARD_SHAPES = [r"\d{13,19}", *[ISSUER + r"[ \-]".join(rf"\d{{{size}}}" for size
 # group 2: the same if no other digits are beside it, which may then be grouped in any way.
 STRETCH = r"\d(?:[ \-]?\d){12,18}"
 CARD_START = rf"(?<!\d)(?=({STRETCH})(?!\d))(?=((?<!\d[ \-]){STRETCH}(?![ \-]?\d))?)\d"
-BEFORE_CARDS = "|".join([r"\x1a", PATTERNS["email"], PATTERNS["secret"], ABROAD, CARD_START])
+BEFORE_CARDS = "|".join([r"\x1a", *[PATTERNS[kind] for kind in ("email", "secret", "bare_secret", "account")], ABROAD, CARD_START])
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -180,13 +191,41 @@ def pseudonym_phone(value: Column, key: str) -> Column:
 
 def pseudonym_ssn(value: Column, key: str) -> Column:
     """Areas 001 to 899 but 666, groups from 01, serials from 0001."""
-    area, group, serial = (F.split_part(value, F.lit("-"), F.lit(k)).cast("bigint") for k in (1, 2, 3))
+    sign = F.substring(value, 4, 1)
+    area, group, serial = (F.split_part(value, sign, F.lit(k)).cast("bigint") for k in (1, 2, 3))
     valid = (area > 0) & (area < 900) & (area != 666) & (group > 0) & (serial > 0)
     pair = permute(key, "ssn", area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, 898, 99 * 9999)
     text = F.transform(F.array(pair), lambda p: F.concat_ws(
         "-", padded(p["l"] + F.when(p["l"] >= 665, 2).otherwise(1), 3), padded(F.floor(p["r"] / 9999) + 1, 2), padded(p["r"] % 9999 + 1, 4)
     ))[0]
-    return F.when(valid, text).otherwise(value)
+    return F.when(valid, F.replace(text, F.lit("-"), sign)).otherwise(value)
+
+
+def account_rest(account: Column) -> Column:
+    """What an account number leaves when divided by 97, its first four characters moved to the end and A read as 10."""
+    moved = F.split(F.concat(F.substring(account, F.lit(5), F.length(account)), F.left(account, F.lit(4))), "")
+    return F.aggregate(moved, F.lit(0), lambda rest, c: F.when(c.rlike(r"\d"), rest * 10 + F.try_to_number(c, F.lit("9")).cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97)
+
+
+def pseudonym_account(value: Column, key: str) -> Column:
+    """International bank account numbers with right check digits: the country and all letters stay."""
+    bare = F.replace(value, F.lit(" "), F.lit(""))
+    digits = F.substring(digits_of(bare), F.lit(3), F.length(bare))
+    half = F.floor(F.length(digits) / 2).cast("int")
+    power = lambda size: F.element_at(F.array(*[F.lit(10**k).cast("bigint") for k in range(16)]), size + 1)
+    left, right = F.left(digits, half), F.substring(digits, half + 1, F.length(digits))
+    country = F.regexp_replace(bare, r"\d", "")
+    pair = permute(key, "account", F.concat(F.lit("0"), left), right, power(half), power(F.length(right)))
+    new = F.transform(F.array(pair), lambda p: pour(F.concat(F.lit("00"), padded(p["l"], half), padded(p["r"], F.length(right))), value))
+    checked = F.transform(new, lambda n: F.concat(F.left(n, F.lit(2)), padded(98 - account_rest(F.replace(n, F.lit(" "), F.lit(""))), 2), F.substring(n, F.lit(5), F.length(n))))[0]
+    valid = (account_rest(bare) == 1) & F.length(bare).between(15, 34) & (F.length(digits).between(8, 30)) & (F.length(country) < 20)
+    return F.when(valid, F.when(half > 0, checked)).otherwise(value)
+
+
+def pseudonym_ipv6(value: Column, key: str) -> Column:
+    """An address in the range reserved for documentation."""
+    digest = keyed(key, F.lit("ipv6"), F.lower(value))
+    return F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, 1 + 4 * k, 4) for k in range(6)])
 
 
 def pseudonym_ip(value: Column, key: str) -> Column:
@@ -233,6 +272,16 @@ def pseudonym_date(value: Column, key: str) -> Column:
     return F.coalesce(F.replace(text, F.lit("-"), sign), value)
 
 
+def pseudonym_worded_date(value: Column, key: str) -> Column:
+    """Dates with the month as an English word get the same other date as those in figures."""
+
+    def renamed(form: str) -> Column:
+        day = F.date_format(F.try_to_timestamp(value, F.lit(form)), "yyyy-MM-dd")
+        return F.date_format(F.try_to_timestamp(F.transform(F.array(day), lambda d: pseudonym_date(d, key))[0], F.lit("yyyy-MM-dd")), form)
+
+    return F.coalesce(F.when(value.rlike(r"^\d"), renamed("d MMMM yyyy")).otherwise(renamed("MMMM d, yyyy")), value)
+
+
 def pseudonym_email(value: Column, key: str) -> Column:
     """A made-up user at a made-up host of a domain reserved for examples; case is ignored."""
     host = F.lower(F.split_part(value, F.lit("@"), F.lit(2)))
@@ -243,18 +292,19 @@ def pseudonym_email(value: Column, key: str) -> Column:
 
 def pseudonym_secret(value: Column, key: str) -> Column:
     """The name before the secret and padding at its end stay; the rest becomes as many hexadecimal digits."""
-    secret = F.regexp_extract(value, r"[^\x22']*$", 0)
+    named = rf"(?i)^(?:{SECRET_NAME}[\x22']?|bearer\s+|A[KS]IA)"
+    secret = F.regexp_replace(value, named, "")
     padding = F.regexp_extract(value, r"=*$", 0)
     name = F.left(value, F.length(value) - F.length(secret))
     size = F.length(secret) - F.length(padding)
     digest = F.repeat(keyed(key, F.lit("secret"), secret), F.ceil(size / 64).cast("int"))
-    return F.concat(name, F.left(digest, size), padding)
+    return F.concat(name, F.left(F.when(name.rlike("^A[KS]IA$"), F.upper(digest)).otherwise(digest), size), padding)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of `ANY`; a match that is no valid value stays as it is."""
     kinds = {
-        "email": pseudonym_email, "ip": pseudonym_ip, "date": pseudonym_date, "ssn": pseudonym_ssn, "phone": pseudonym_phone,
+        "bare_secret": pseudonym_secret, "email": pseudonym_email, "account": pseudonym_account, "ipv6": pseudonym_ipv6, "worded_date": pseudonym_worded_date, "ip": pseudonym_ip, "date": pseudonym_date, "ssn": pseudonym_ssn, "phone": pseudonym_phone,
     }
     card = F.transform(F.array(F.regexp_replace(value, r"\x1a[a-g]", "")), lambda bare: pseudonym_card(bare, key))[0]
     result = F.when(value == MARK * 2, MARK).when(value.startswith(MARK), card).when(value.rlike(r"[\x22'][^\x22']*$"), pseudonym_secret(value, key))
