@@ -34,13 +34,14 @@ MIXED = r"(?=[A-Za-z+/_\-.=]*\d)(?=[0-9+/_\-.=]*[A-Za-z])"
 HEX = "[0-9A-Fa-f]{1,4}"
 
 # Java patterns of the values to look for; they are tried in this order at each place of a text.
+# Some begin with a look at the first character, which tells most places apart quickly.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[A-Za-z0-9._%+\-]{0,62}[A-Za-z0-9_%+\-])?@(?:[\p{L}0-9\-]{1,63}\.){1,8}[\p{L}]{2,24}",
-    "secret": rf"(?i:{SECRET_NAME}[\x22'])[A-Za-z0-9+/_\-.=]{{8,}}+(?=[\x22'])",
-    "bare_secret": rf"(?i:{SECRET_NAME}|(?<!\w)bearer\s{{1,3}}){MIXED}[A-Za-z0-9+/_\-.=]{{7,}}[A-Za-z0-9+/_\-=]|(?<!\w)A[KS]IA[0-9A-Z]{{16}}(?!\w)",
-    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}:(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:])",
-    "worded_date": rf"(?<![\w.])(?:\d{{1,2}} (?:{MONTHS})|(?:{MONTHS}) \d{{1,2}},) \d{{4}}(?!\w)",
+    "secret": rf"(?=[apstAPST])(?i:{SECRET_NAME}[\x22'])[A-Za-z0-9+/_\-.=]{{8,}}+(?=[\x22'])",
+    "bare_secret": rf"(?=[abpstABPST])(?:(?i:{SECRET_NAME}|(?<!\w)bearer\s{{1,3}}){MIXED}[A-Za-z0-9+/_\-.=]{{7,}}[A-Za-z0-9+/_\-=]|(?<!\w)A[KS]IA[0-9A-Z]{{16}}(?!\w))",
+    "account": r"(?=[A-Z])(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ipv6": rf"(?=[0-9A-Fa-f])(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}:(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:])",
+    "worded_date": rf"(?=[\dADFJMNOS])(?<![\w.])(?:\d{{1,2}} (?:{MONTHS})|(?:{MONTHS}) \d{{1,2}},) \d{{4}}(?!\w)",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "date": r"(?<![\d\-/])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}-\d{1,2}-\d{4}|(?<!\d\.)\d{1,2}\.\d{1,2}\.\d{4}(?!\.\d))(?![\d\-/])",
     "ssn": r"(?<![\d\-])(?:\d{3}-\d{2}-\d{4}|(?<!\d )\d{3} \d{2} \d{4}(?! \d))(?![\d\-])",
