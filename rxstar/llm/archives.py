@@ -13,17 +13,20 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_END = b"\r\n\r\n"
-RECORDS_PER_FILE = 20_000
 BATCH_BYTES = 16_000_000
+BUNDLE_BYTES = 4_000_000
+BUNDLES_PER_FILE = 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 ARC_RECORD = pa.schema([
@@ -49,8 +52,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def unpacked(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def opened(content: bytes) -> BinaryIO:
+    """An archive file to read from; a gzipped one is unpacked as it is read."""
+    file = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=file) if content[:2] == b"\x1f\x8b" else file
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -61,47 +66,40 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return head + gap, payload
 
 
-def parse_arc(data: bytes) -> Iterator[tuple]:
-    """The records of one ARC file, in the order of `ARC_RECORD`.
+def parse_arc(file: BinaryIO) -> Iterator[tuple]:
+    """The records of one ARC file, in the order of `ARC_RECORD`, read one at a time.
 
     The first block's last line names the header fields of its version. Unescaped spaces in old URLs
     are allowed for: all fields after the URL are taken from the right. A record cut off by the end
-    of the file comes out as far as it goes, marked truncated.
+    of the file comes out as far as it goes, marked truncated; one cut within its header line has no
+    content and is left out.
     """
-    at = data.find(b"\n") + 1
-    first = data[: at - 1].split(b" ")
-    if not first[0].startswith(b"filedesc:"):
+    first = file.readline().split()
+    if not first or not first[0].startswith(b"filedesc:"):
         raise ValueError("an ARC file must open with a filedesc record")
-    about = data[at : at + int(first[-1])]
-    names = about.split(b"\n")[1].decode().lower().split(" ")
-    at += len(about) + 1
-    while at < len(data):
-        end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)]
+    names = file.read(int(first[-1])).split(b"\n")[1].decode().lower().split(" ")
+    while (line := file.readline()).endswith(b"\n"):
         if not line.strip():
-            at += len(line) + 1
             continue
-        fields = dict(zip(names, line.decode("utf-8", "replace").rsplit(" ", len(names) - 1)))
+        fields = dict(zip(names, line[:-1].decode("utf-8", "replace").rsplit(" ", len(names) - 1)))
         size = int(fields["archive-length"])
-        block = data[end + 1 : end + 1 + size]
-        at = end + 1 + size + 1
+        block = file.read(size)
         head, payload = split_http(block)
         yield (fields["url"], fields["ip-address"], fields["archive-date"], fields["content-type"], head,
                payload, len(payload), payload_digest(payload), len(block) < size)
 
 
-def parse_warc(data: bytes) -> Iterator[tuple]:
-    """The response, resource and revisit records of one WARC file, in the order of `WARC_RECORD`."""
-    at = 0
-    while at < len(data):
-        end = data.index(RECORD_END, at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        begin = end + len(RECORD_END)
-        block = data[begin : begin + int(fields["content-length"])]
-        at = begin + len(block) + len(RECORD_END)
+def parse_warc(file: BinaryIO) -> Iterator[tuple]:
+    """The response, resource and revisit records of one WARC file, in the order of `WARC_RECORD`, read one at a time."""
+    while version := file.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record before byte {file.tell()}")
+        fields = {}
+        while line := file.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.lower()] = value.strip()
+        block = file.read(int(fields["content-length"]))
+        file.read(len(RECORD_END))
         if fields["warc-type"] == "warcinfo":
             continue
         head, payload = split_http(block)
@@ -113,12 +111,13 @@ def parse_warc(data: bytes) -> Iterator[tuple]:
                int(fields["x-payload-length"]) if revisit else len(payload), head, None if revisit else payload)
 
 
-def read_archives(spark: SparkSession, path: str, parse, schema: pa.Schema, ddl: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[tuple]], schema: pa.Schema, ddl: str) -> DataFrame:
+    """The records of all files under a path. A task holds one file as it is stored and a few megabytes of its records."""
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
                 rows, size = [], 0
-                for row in parse(unpacked(content.as_py())):
+                for row in parse(opened(content.as_py())):
                     rows.append(row)
                     size += sum(len(value) for value in row if isinstance(value, bytes))
                     if size > BATCH_BYTES:
@@ -183,7 +182,8 @@ def write_warc(records: DataFrame, key: str, path: str) -> None:
 
     `key` names a column that identifies a record. Of records with equal payloads the one with the
     smallest key is written in full, the others as revisits of it; rows that share key and payload are the
-    same record. Records without a key count as largest.
+    same record. Records without a key count as largest. A file ends after about 256 MB of records,
+    however many those are.
     """
     keyed = records.withColumn("record_key", F.col(key))
     first = keyed.groupBy("payload_digest").agg(F.min("record_key").alias("first_key"))
@@ -191,10 +191,19 @@ def write_warc(records: DataFrame, key: str, path: str) -> None:
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         about = b"software: rxstar\r\nformat: WARC File Format 1.1\r\n"
         info = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Type: application/warc-fields\r\nContent-Length: %d\r\n\r\n" % len(about) + about
-        yield pa.RecordBatch.from_arrays([pa.array([info], pa.binary())], ["value"])
+        held, size = [info], 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                yield pa.RecordBatch.from_arrays([pa.array(map(warc_record, batch.slice(at, 500).to_pylist()), pa.binary())], ["value"])
+            for at in range(len(batch)):
+                held.append(warc_record(batch.slice(at, 1).to_pylist()[0]))
+                size += len(held[-1])
+                if size > BUNDLE_BYTES:
+                    yield bundle(held)
+                    held, size = [], 0
+        if held:
+            yield bundle(held)
+
+    def bundle(written: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([RECORD_END.join(written)], pa.binary())], ["value"])
 
     lines = keyed.join(first, "payload_digest").mapInArrow(render, "value binary").select(F.col("value").cast("string"))
-    lines.write.option("lineSep", RECORD_END.decode()).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    lines.write.option("lineSep", RECORD_END.decode()).option("compression", "gzip").option("maxRecordsPerFile", BUNDLES_PER_FILE).text(path)
