@@ -12,7 +12,7 @@ doubled, so the text can be read back exactly. Roles are URL-encoded, which leav
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>\n"
@@ -63,19 +63,17 @@ def render_chats(messages: DataFrame) -> DataFrame:
         "conv_id", "message", (F.coalesce(F.col("role") == LEARNED_ROLE, F.lit(False))).alias("learned"),
         F.concat(F.lit(OPEN), role, F.lit("\n")).alias("head"), escape(F.col("text")).alias("body"),
     )
-    chats = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("message", "head", "body", "learned"))).alias("turns"))
-    span = F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("end"), F.lit(False).alias("learned"))
-
-    def place(spans: Column, turn: Column) -> Column:
-        previous = F.element_at(spans, -1)
-        begin = previous["end"] + F.when(F.size(spans) > 1, len(CLOSE)).otherwise(0) + F.length(turn["head"])
-        return F.concat(spans, F.array(F.struct(begin.alias("start"), (begin + F.length(turn["body"])).alias("end"), turn["learned"].alias("learned"))))
-
-    spans = F.aggregate("turns", F.array(span), place)
+    upto = Window.partitionBy("conv_id").orderBy("message").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.length("head") + F.length("body") + len(CLOSE)).over(upto) - len(CLOSE)
+    turn = F.struct(
+        "message", F.concat("head", "body", F.lit(CLOSE)).alias("written"), "learned",
+        F.struct((F.col("end") - F.length("body")).alias("start"), "end").alias("span"),
+    )
+    chats = turns.withColumn("end", end).groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     return chats.select(
         "conv_id",
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(CLOSE))), "").alias("formatted"),
-        F.transform(F.filter(spans, lambda s: s["learned"]), lambda s: F.struct(s["start"], s["end"])).alias("loss_spans"),
+        F.array_join(F.col("turns.written"), "").alias("formatted"),
+        F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["span"]).alias("loss_spans"),
     )
 
 
