@@ -21,8 +21,9 @@ START = b"\n" * (ORDER - 1)
 FLUSH_BYTES = 2_000_000
 SHARD_ROWS = 4_000_000
 FILTER_BITS = 1 << 26
-TRUSTED_SHARE_KEPT = 0.995
+TRUSTED_SHARE_KEPT = 0.99
 TOLERANCE = 1.1
+HELD_OUT_PART = 4
 
 
 def byte_ngrams(raw: bytes) -> np.ndarray:
@@ -191,17 +192,19 @@ def score_documents(docs: DataFrame, scores: DataFrame) -> DataFrame:
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row per document: doc_id, lang, perplexity, its language's limit, and `kept`.
 
-    The model is trained on all documents whose id is in `trusted_ids`. A language's limit is a high
-    quantile of the perplexity of its trusted documents, times a tolerance for texts the model has
-    not seen; a language without trusted documents, null included, gets the limit over all languages.
+    The model is trained on three quarters of the documents whose id is in `trusted_ids`, chosen by a
+    hash of the id. The others show how well it predicts good texts that it has not seen: a
+    language's limit is a high quantile of their perplexity, with some tolerance as they are few. A language
+    without such documents, null included, gets the limit over all languages.
     Documents without text have no perplexity and are not kept. Repeated rows are judged alike.
     """
     ids = trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
+    held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT_PART)) == 0
     seen = ngram_counts(docs).checkpoint()
-    trusted = ngram_counts(rows_of(docs.select("doc_id", "text"), ids)).checkpoint()
+    trusted = ngram_counts(rows_of(docs.select("doc_id", "text"), ids.filter(~held_out))).checkpoint()
     scored = score_documents(docs, gram_scores(trusted, seen).checkpoint()).checkpoint()
     limit = (F.percentile_approx("perplexity", F.lit(TRUSTED_SHARE_KEPT), F.lit(10000)) * TOLERANCE).alias("limit")
-    known = scored.join(ids, "doc_id", "left_semi").filter("perplexity is not null")
+    known = scored.join(ids.filter(held_out), "doc_id", "left_semi").filter("perplexity is not null")
     by_lang = known.groupBy("lang").agg(limit)
     overall = known.agg(limit).withColumnRenamed("limit", "any_limit")
     judged = scored.join(by_lang, scored["lang"].eqNullSafe(by_lang["lang"]), "left").drop(by_lang["lang"]).crossJoin(F.broadcast(overall))
