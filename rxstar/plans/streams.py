@@ -21,7 +21,7 @@ def _run_ingest(spark: SparkSession, location: str, output: str | None, files_pe
     return out
 
 
-def stream_ingest_sales(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def stream_ingest_sales(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply the sale insert path to submissions as they arrive; answer per seq.
 
     The accepted sales (each seq once) and the quarantine are the ledger's accepted and
