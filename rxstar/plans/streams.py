@@ -37,7 +37,7 @@ def stream_daily_revenue(spark: SparkSession, location: str, output: str | None
     return ingest_stream.daily_revenue(spark, out)
 
 
-def stream_last_login(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def stream_last_login(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each account's latest successful sign-in, maintained from the sign-in log as a stream."""
     t = Tables(spark, location)
     out = output or job_output_path(spark, "stream_last_login", location)
