@@ -31,7 +31,7 @@ def stream_ingest_sales(spark: SparkSession, location: str, output: str | None =
     return ingest_stream.ingest_stream_result(spark, out)
 
 
-def stream_daily_revenue(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, location: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Revenue and orders per sale day of the submissions the stream accepted, late ones included."""
     out = _run_ingest(spark, location, output, files_per_batch, "stream_daily_revenue")
     return ingest_stream.daily_revenue(spark, out)
