@@ -215,8 +215,9 @@ def sales_metrics_all_dimensions(
     """sales_metrics for several dimensions together, told apart by `dimension`.
 
     Sales are first summed per period, product and customer, which absorbs hot products before
-    any join; grouping sets then sum those rows once per dimension. `grouping()` tells which set
-    a row belongs to, so a null key of the data stays a key of its own. Each dimension divides the same
+    any join. Each of those rows then counts once per dimension. These copies are dealt over tasks
+    before they are summed: summing them where they are made would hold all copies of a task's
+    rows in memory, as few of them share a key and customer. Each dimension divides the same
     sales, so one small table of period totals gives every share.
     """
     rows = active_sales(sales).filter(F.col("sale_date").isNotNull()).withColumn("period_start", bucket_start(F.col("sale_date"), grain))
@@ -233,22 +234,23 @@ def sales_metrics_all_dimensions(
         "territory": F.col("_territory"),
         "region": F.col("_region"),
     }
-    key_cols = [f"_k_{d}" for d in dimensions]
-    keyed = sold.join(prod, "product_id", "left").join(cats, "category_id", "left").withColumns({f"_k_{d}": keys[d] for d in dimensions})
+    named = sold.join(prod, "product_id", "left").join(cats, "category_id", "left")
+    copies = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), keys[d].alias("dim_key")) for d in dimensions]))
     has_cost = F.col("_cost").isNotNull()
-    per_key = keyed.groupingSets([["period_start", k] for k in key_cols], "period_start", *key_cols).agg(
+    keyed = named.select(
+        "period_start", "pharmacy_id", "_revenue", "_quantity", "_orders",
+        F.when(has_cost, F.col("_revenue")).alias("_costed"), F.when(has_cost, F.col("_cost") * F.col("_quantity")).alias("_spent"), copies,
+    )
+    per_key = keyed.repartition("period_start", "dimension", "dim_key").groupBy("period_start", "dimension", "dim_key").agg(
         F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("_quantity").cast("bigint").alias("quantity"),
         F.sum("_orders").alias("orders"),
         F.count_distinct("pharmacy_id").alias("customers"),
-        F.sum(F.when(has_cost, F.col("_revenue"))).alias("_costed_revenue"),
-        F.sum(F.when(has_cost, F.col("_cost") * F.col("_quantity"))).alias("_cost_total"),
-        *[F.grouping(k).alias(f"_g{i}") for i, k in enumerate(key_cols)],
+        F.sum("_costed").alias("_costed_revenue"),
+        F.sum("_spent").alias("_cost_total"),
     )
-    dimension = F.coalesce(*[F.when(F.col(f"_g{i}") == 0, F.lit(d)) for i, d in enumerate(dimensions)])
-    dim_key = F.coalesce(*[F.when(F.col(f"_g{i}") == 0, F.col(k)) for i, k in enumerate(key_cols)])
     totals = rows.groupBy("period_start").agg(F.sum("final_amount").cast("double").alias("_total"))
-    labelled = per_key.withColumn("dimension", dimension).withColumn("dim_key", dim_key).join(totals, "period_start")
+    labelled = per_key.join(totals, "period_start")
     prev = Window.partitionBy("dimension", "dim_key").orderBy("period_start")
     prev_revenue = F.when(
         F.lag("period_start").over(prev) == previous_bucket(F.col("period_start"), grain), F.lag("revenue").over(prev)

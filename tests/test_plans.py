@@ -236,6 +236,13 @@ def test_all_dimension_metrics_equal_the_single_dimension_ones(spark, data_root)
         assert_same_rows(mine, alone)
 
 
+def test_copies_per_dimension_are_dealt_over_tasks_before_they_are_summed(spark, data_root):
+    tree = plan_text(insights.sales_metrics_all_dimensions(spark, os.path.join(data_root, "sf0.001"))).split("\n\n")[0].splitlines()
+    copied = next(i for i, line in enumerate(tree) if "Expand" in line or "Generate" in line)
+    above = next(line for line in reversed(tree[:copied]) if "Exchange" in line or "Aggregate" in line)
+    assert "Exchange" in above
+
+
 def test_pages_cut_the_listing_at_their_position(spark, data_root):
     sales = Tables(spark, os.path.join(data_root, "sf0.01")).sale_records
     filtered = sales_views.filter_sales(sales)
