@@ -81,3 +81,43 @@ def test_reports_are_named_timed_and_recorded_on_their_own(spark, data_root, scr
             assert spark.read.option("header", True).csv(row.file_path).count() == r.total_records
             durations.add(row.generation_duration)
     assert len(durations) > 1 and min(durations) > 0
+
+
+def test_reports_over_whole_days_share_the_formatting_of_their_sales(spark, scratch_dir, monkeypatch):
+    # Made-up sales: names and order numbers with quotes, commas, line breaks and outer blanks, and sales at 00:00.
+    monkeypatch.setattr(reports, "SALES_PER_BLOCK", 3)
+    times = ["2024-01-01 00:00", "2024-01-01 09:00", "2024-01-02 00:00", "2024-01-02 10:00", "2024-01-02 11:00", "2024-01-02 12:00",
+             "2024-01-03 00:00", "2024-01-03 00:01", "2024-01-05 08:00"]
+    orders = ['a "b", c', "line\nbreak", " blank ", None, "", "x", "y,z", "\\", "last"]
+    sales = [{"id": 20 - k, "product_id": 1 + k % 3, "pharmacy_id": 1, "quantity": k, "unit_price": d("5.00"), "total_price": d("5.00"),
+              "final_amount": d("5.00"), "sale_date": ts(at), "order_number": order, "status": "PENDING"}
+             for k, (at, order) in enumerate(zip(times, orders, strict=True))]
+    ranges = {1: ((1, 1), (1, 3)), 2: ((1, 2), (1, 2)), 3: ((1, 3), (1, 31)), 4: ((1, 4), (1, 5)), 5: ((1, 3), (1, 1))}
+    made = [{"id": i, "generated_by_user_id": 1, "report_name": "r", "report_type": "sales_summary", "format_type": "csv", "status": "pending",
+             "date_range_start": dt.date(2024, *start), "date_range_end": dt.date(2024, *end), "filters_applied": filters}
+            for n, filters in ((0, None), (10, '{"product_ids": [1, 2, 3]}')) for i, (start, end) in ((i + n, r) for i, r in ranges.items())]
+    tables = {"sale_records": sales, "products": [{"id": 1, "name": 'One, "1"'}, {"id": 2, "name": "Two"}], "pharmacies": [{"id": 1, "name": "Ph"}],
+              "report_generations": made}
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    answer = {r.id: r.total_records for r in reporting.generate_reports(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()}
+    assert [answer[i] for i in ranges] == [7, 1, 3, 0, 0]
+    paths = {r.id: r.file_path for r in spark.read.parquet(f"{scratch_dir}/out/report_generations").collect()}
+
+    def lines(report_id: int) -> tuple[set[str], list[str]]:
+        heads, rest = set(), []
+        for name in os.listdir(paths[report_id]):
+            if name.startswith("part-"):
+                with open(os.path.join(paths[report_id], name), newline="") as part:
+                    head, *more = part.read().split("\n")
+                heads.add(head)
+                rest += more
+        return heads, sorted(filter(None, rest))
+
+    # A list of all products keeps every sale, so both kinds of report hold the same text.
+    for i in ranges:
+        assert answer[i] == answer[i + 10] and lines(i) == lines(i + 10)
+    # Days are formatted once, however many reports hold them.
+    staged = spark.read.parquet(f"{scratch_dir}/out/staged_days")
+    assert staged.agg({"sales": "sum"}).first()[0] == len(sales)
+    assert {r.report_id for r in spark.read.parquet(f"{scratch_dir}/out/staged_detail").collect()} == {11, 12, 13}
