identify_languages: count short n-grams from the trigrams they begin

Symptom: Predicting languages spent 385 CPU seconds a GB of documents, 358 of them in Python.
Evidence: Half the time of ranking a text went into sorting its characters to tell letters from others; sorting n-grams of all three lengths together was the next largest part.
Fix: Letters are told by a table of code points, and only trigrams are sorted; counts of shorter n-grams are sums of theirs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 707 -> 408 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5849 -> 2477 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 76 -> 37 s, peak JVM execution memory of a task 68 -> 67 MB; with hot keys, at 0.6 GB of input CPU 352 -> 260 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -8,6 +8,7 @@ missing from the profile counting as the full profile length. The nearest langua
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,32 +18,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
-FLUSH_NGRAMS = 8_000_000
+FLUSH_TRIGRAMS = 8_000_000
 UNDETERMINED = "und"
 
+# What each code point counts as: letters as themselves, all others as a blank.
+POINTS = np.arange(sys.maxunicode + 1, dtype="<u4")
+LETTERS = np.where(np.strings.isalpha(POINTS.view("<U1")), POINTS, np.uint32(32))
+
 
 def letters_only(text: str) -> np.ndarray:
     """Code points of the lower-cased text, each run of other characters turned into one blank."""
-    points = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
-    known, where = np.unique(points, return_inverse=True)
-    letter = np.array([chr(c).isalpha() for c in known])[where]
-    points = np.where(letter, points, 32)
-    return points[letter | np.append(True, letter[:-1])]
+    points = LETTERS[np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), dtype="<u4")]
+    letter = points != 32
+    return points[letter | np.append(True, letter[:-1])].astype(np.int64)
+
+
+def trigram_codes(points: np.ndarray) -> np.ndarray:
+    """The three characters from each place on, packed in 63 bits; past the end they are zeros."""
+    points = np.append(points, [0, 0])
+    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
 
 
-def ngram_codes(points: np.ndarray) -> np.ndarray:
-    """All n-grams of one to three characters, packed in 63 bits; lone blanks are left out."""
-    pairs = points[:-1] << 21 | points[1:]
-    triples = pairs[:-1] << 21 | points[2:]
-    return np.concatenate([points[points != 32], pairs, triples])
+def ngram_counts(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one to three characters, in order of their codes, and their counts; lone blanks are left out.
+
+    Shorter n-grams are the beginnings of trigrams, so only these are sorted; the others' counts are sums of theirs.
+    """
+    codes, counts = np.unique(trigrams, return_counts=True)
+    found = [(codes, counts)]
+    for _ in range(2):
+        codes = codes >> 21
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        codes, counts = codes[first], np.add.reduceat(counts, first)
+        found.insert(0, (codes, counts))
+    codes, counts = (np.concatenate(parts) for parts in zip(*found))
+    whole = (codes & 0x1FFFFF != 0) & (codes != 32)
+    return codes[whole], counts[whole]
 
 
 def ranked_ngrams(text: str) -> np.ndarray:
     """A text's most frequent n-grams, the most frequent first, ties by code; empty without letters."""
-    points = letters_only(text)
-    if not (points != 32).any():
-        return np.empty(0, dtype=np.int64)
-    codes, counts = np.unique(ngram_codes(points), return_counts=True)
+    codes, counts = ngram_counts(trigram_codes(letters_only(text)))
     return codes[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
 
 
@@ -52,15 +68,15 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def flush(lang: str) -> pa.RecordBatch:
-        codes, counts = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
+        codes, counts = ngram_counts(np.concatenate(waiting.pop(lang)))
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(codes)), pa.array(codes), pa.array(counts)], ["lang", "ngram", "n"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            codes = ngram_codes(letters_only(text.as_py()))
-            waiting[lang].append(codes)
-            size += len(codes)
-            if size > FLUSH_NGRAMS:
+            trigrams = trigram_codes(letters_only(text.as_py()))
+            waiting[lang].append(trigrams)
+            size += len(trigrams)
+            if size > FLUSH_TRIGRAMS:
                 yield from map(flush, list(waiting))
                 size = 0
     yield from map(flush, list(waiting))

@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rxstar.llm import chat, language_id, mixing, quality_rules
@@ -95,6 +96,22 @@ def test_languages_by_out_of_place_distance(spark):
     assert {r["doc_id"]: (r["held_out"], r["lang_pred"], r["score"]) for r in report} == expected
 
 
+def test_ngrams_of_all_lengths_are_counted_from_trigrams():
+    rng = random.Random(8)
+    texts = ["", " ", "7;", "a", "ab", "no", "no"] + ["".join(rng.choices("aaab  \t1İΣß\0日\U0001D400", k=rng.randrange(150))) for _ in range(60)]
+    read = lambda code: "".join(chr(code >> shift & 0x1FFFFF) for shift in (42, 21, 0) if code >> shift)
+    assert [[*map(read, language_id.ranked_ngrams(text).tolist())] for text in texts] == [plain_ranking([text]) for text in texts]
+    codes, counts = language_id.ngram_counts(np.concatenate([language_id.trigram_codes(language_id.letters_only(text)) for text in texts]))
+    assert codes.tolist() == sorted(set(codes.tolist()))
+    assert [read(codes[k]) for k in np.argsort(-counts, kind="stable")[:400]] == plain_ranking(texts)
+
+
+def test_each_row_of_a_repeated_id_gets_the_language_of_its_own_text(spark):
+    rows = [(1, "der die das", "de"), (1, "der die das", "de"), (1, "the cat", "en"), (None, "the cat", "en"), (None, None, None), (1, "", "en")]
+    report = language_id.language_report(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert Counter((r["doc_id"], r["lang_pred"]) for r in report) == {(1, "de"): 2, (1, "en"): 1, (None, "en"): 1, (None, "und"): 1, (1, "und"): 1}
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
