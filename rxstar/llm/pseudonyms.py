pseudonymise_documents: pass over text without personal data quickly

Symptom: Replacing personal data took 783 CPU seconds a GB of documents, nearly all of it matching patterns in the JVM.
Evidence: Most texts hold nothing to replace, yet the combined pattern tried every kind of value at each character, also in the middle of words.
Fix: Texts are first searched for signs that every value has and that begin with characters rare within words; the combined patterns look at where a value can begin before trying each kind. The values found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 708 -> 412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5851 -> 2203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 135 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 382 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,7 +28,8 @@ COUNTED = "|".join(rf"(?:{codes})(?:[ .\-]?\(0\))?(?:{NEXT_DIGIT}){{{count}}}(?!
 ABROAD = rf"(?<![\d+])\+(?!(?:\d{{4}}[ \-]?){{3}}\d{{4}})(?:{COUNTED}|{COUNTRY}(?:{NEXT_DIGIT}){{5,12}}(?!\d))"
 
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
-SECRET_NAME = r"(?:token|secret|password|passwd|api[_\-]?key|access[_\-]?key)[\x22']?\s{0,3}[=:]\s{0,3}"
+SECRET_SIGN = r"(?:token|secret|password|passwd|api[_\-]?key|access[_\-]?key)[\x22']?\s{0,3}[=:]"
+SECRET_NAME = SECRET_SIGN + r"\s{0,3}"
 # A secret without quotes holds a letter and a digit, which words after a colon don't.
 MIXED = r"(?=[A-Za-z+/_\-.=]*\d)(?=[0-9+/_\-.=]*[A-Za-z])"
 HEX = "[0-9A-Fa-f]{1,4}"
@@ -55,7 +56,16 @@ MARKED_CARD = "|".join(rf"\x1a{letter}\d(?:[ \-]?(?:\x1a[a-g])?\d){{{length - 1}
 LETTERED = "|".join(PATTERNS[kind] for kind in ("email", "secret", "bare_secret", "account", "ipv6", "worded_date"))
 # The other kinds begin with a digit, a plus sign or a parenthesis, which is quick to see.
 NUMBERS = "|".join(PATTERNS[kind] for kind in ("ip", "date", "ssn", "phone"))
-ANY = rf"{LETTERED}|(?=[\d+(])(?:{NUMBERS})|(?=\x1a)(?:\x1a\x1a|{MARKED_CARD})"
+# Within a word no value begins but the name of a secret, which tells most places apart before any pattern is tried.
+BEGIN = r"(?=[\d+(\x1a]|[apstAPST][aceopACEOP]|(?<![A-Za-z0-9])[A-Za-z])"
+ANY = rf"{BEGIN}(?:{LETTERED}|(?=[\d+(])(?:{NUMBERS})|(?=\x1a)(?:\x1a\x1a|{MARKED_CARD}))"
+
+# Each match of `ANY` holds one of these signs. They begin with characters that are rare within words, so a text
+# without any is told quickly, while `ANY` has to try each word as the beginning of an address or a secret.
+SIGNS = "|".join([
+    "@", r"\x1a", rf":(?:{HEX})?:", rf"[=:](?<=(?i:{SECRET_SIGN}))", r"(?i:bearer)\s", "A[KS]IA", r"[A-Z]{2}\d{2}", PATTERNS["worded_date"], NUMBERS
+])
+SIGNS = rf"(?=[A-Zb\d@:=+(\x1a])(?:{SIGNS})"
 
 # How card numbers are grouped. Among other digits they must also begin like an issuer's number.
 GROUPINGS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 3, 3, 3), (4, 4, 5), (8, 8), (4, 4, 4, 4, 3), (6, 13), (4, 4, 4, 4, 2), (4, 4, 4, 4, 1)]
@@ -64,8 +74,9 @@ CARD_SHAPES = [r"\d{13,19}", *[ISSUER + r"[ \-]".join(rf"\d{{{size}}}" for size
 # A digit where a card number may begin. Group 1: the longest stretch of up to 19 digits from there;
 # group 2: the same if no other digits are beside it, which may then be grouped in any way.
 STRETCH = r"\d(?:[ \-]?\d){12,18}"
-CARD_START = rf"(?<!\d)(?=({STRETCH})(?!\d))(?=((?<!\d[ \-]){STRETCH}(?![ \-]?\d))?)\d"
+CARD_START = rf"(?=\d)(?<!\d)(?=({STRETCH})(?!\d))(?=((?<!\d[ \-]){STRETCH}(?![ \-]?\d))?)\d"
 BEFORE_CARDS = "|".join([r"\x1a", *[PATTERNS[kind] for kind in ("email", "secret", "bare_secret", "account")], ABROAD, CARD_START])
+BEFORE_CARDS = rf"{BEGIN}(?:{BEFORE_CARDS})"
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -326,6 +337,6 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     def replaced(marked: Column) -> Column:
         values = F.transform(F.regexp_extract_all(marked, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
-        return F.when(marked.rlike(ANY), woven(F.split(marked, ANY, -1), values)).otherwise(marked)
+        return F.when(marked.rlike(SIGNS) & marked.rlike(ANY), woven(F.split(marked, ANY, -1), values)).otherwise(marked)
 
     return docs.withColumn(text, F.transform(F.array(mark_cards(column)), replaced)[0])
